@@ -18,6 +18,8 @@ from .operators.clean import clean_transactions, deduplicate, fill_unknowns, nam
 from .operators.features import card_window_features, merchant_distance
 from .operators.clean import with_typed_columns
 from .session import work_path
+from .plans import batch
+from .sources.csv import with_lineage
 from .sources.tables import TableStore
 
 CARD_TXNS = "card_txns"
@@ -273,3 +275,85 @@ def dq_rule_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = quality.quarantine(raw_transactions(spark, data_dir))
     return store(spark).write("dq_quarantine", rows)
+
+
+# Layered batch ------------------------------------------------------------------
+
+
+def exports_store(spark: SparkSession) -> TableStore:
+    return TableStore(spark, work_path(spark, "exports"))
+
+
+def bronze_from_table(spark: SparkSession, data_dir: str, name: str = CARD_TXNS) -> DataFrame:
+    """Bronze rows from a delivered Parquet table, with its file as the source."""
+    return with_lineage(read_table(spark, data_dir, name))
+
+
+def silver_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = store(spark)
+    tables.write(batch.BRONZE, bronze_from_table(spark, data_dir))
+    return batch.refresh_silver(tables, batch.BatchSettings())
+
+
+def silver_partitioned_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored (year, month) partition, its silver rows, counted from the stored files."""
+    tables = store(spark)
+    tables.write(batch.BRONZE, bronze_from_table(spark, data_dir))
+    batch.refresh_silver(tables, batch.BatchSettings(partition_silver=True))
+    return (
+        tables.read(batch.SILVER)
+        .groupBy("transaction_year", "transaction_month")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(
+            F.col("transaction_year").cast("int").alias("transaction_year"),
+            F.col("transaction_month").cast("int").alias("transaction_month"),
+            "rows",
+        )
+    )
+
+
+def materialize_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.materialize_layers(spark, bronze_from_table(spark, data_dir), store(spark), batch.BatchSettings())
+
+
+def publish_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = store(spark)
+    tables.write(batch.BRONZE, bronze_from_table(spark, data_dir))
+    batch.refresh_silver(tables, batch.BatchSettings())
+    batch.refresh_gold(tables)
+    return batch.publish_views(spark, tables)
+
+
+def json_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = store(spark)
+    tables.write(batch.BRONZE, bronze_from_table(spark, data_dir))
+    batch.refresh_silver(tables, batch.BatchSettings())
+    batch.refresh_gold(tables)
+    return batch.export_json(spark, tables, exports_store(spark))
+
+
+def _seed_current(spark: SparkSession, data_dir: str) -> TableStore:
+    tables = store(spark)
+    initial = bronze_from_table(spark, data_dir).transform(deduplicate)
+    tables.write(batch.CURRENT, initial)
+    return tables
+
+
+def upsert_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _seed_current(spark, data_dir)
+    merged = batch.upsert(tables, bronze_from_table(spark, data_dir, TXN_UPDATES))
+    columns = [c for c in merged.columns if c not in ("ingestion_timestamp", "source_file")]
+    return batch.typed_current(merged.select(*columns))
+
+
+def late_row_recompute_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _seed_current(spark, data_dir)
+    batch.upsert(tables, bronze_from_table(spark, data_dir, TXN_UPDATES))
+    silver = batch.refresh_silver(tables, batch.BatchSettings(), source=batch.CURRENT)
+    return silver.select("transaction_id", "cc_num", "rolling_avg_amt_5", "txn_count_per_day")
+
+
+def update_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _seed_current(spark, data_dir)
+    delivery = bronze_from_table(spark, data_dir, TXN_UPDATES)
+    return batch.refresh_after_delivery(spark, tables, exports_store(spark), delivery, batch.BatchSettings())

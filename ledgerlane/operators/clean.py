@@ -97,17 +97,19 @@ def with_typed_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_transactions(raw: DataFrame, key: str = KEY) -> DataFrame:
+def clean_transactions(raw: DataFrame, key: str = KEY, unique: bool = False) -> DataFrame:
     """Raw export rows -> one typed row per transaction id, names filled.
 
     This is the row set every gold dataset is computed from: de-duplicated,
     UNKNOWN-filled, with `amt` as a double and calendar parts derived from the
-    wall-clock time.
+    wall-clock time.  `unique` says the rows already hold one row per id,
+    which saves the shuffle of the de-duplication.
     """
+    named = raw.transform(name_key, key)
+    if not unique:
+        named = named.transform(deduplicate, key)
     return (
-        raw.transform(name_key, key)
-        .transform(deduplicate, key)
-        .transform(fill_unknowns)
+        named.transform(fill_unknowns)
         .transform(with_typed_columns)
     )
 

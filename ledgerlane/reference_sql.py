@@ -357,6 +357,64 @@ WHERE {" OR ".join(f"({v})" for v in _ROW_RULES.values())}
 """
 
 
+# --- later deliveries and stored layers ------------------------------------------
+
+MERGED_ROWS = f"""
+SELECT * FROM ({unique_rows_sql('txn_updates')})
+UNION ALL
+SELECT * FROM ({unique_rows_sql('card_txns')}) cur
+WHERE NOT EXISTS (SELECT 1 FROM txn_updates u WHERE u.rec_id IS NOT DISTINCT FROM cur.rec_id)
+"""
+
+MERGED_SILVER_CTE = f"""
+WITH typed AS ({silver_rows_sql(MERGED_ROWS)}),
+silver AS (SELECT *, {CALENDAR} FROM typed)
+"""
+
+MERGED_TRANSACTIONS = MERGED_SILVER_CTE + """
+SELECT transaction_id, trans_date_trans_time, cc_num, merchant, category, amt, city, state, zip, lat, long,
+       city_pop, trans_num, unix_time, merch_lat, merch_long, is_fraud
+FROM silver
+"""
+
+MERGED_FEATURES = MERGED_SILVER_CTE + f"""
+SELECT transaction_id, cc_num, {_ROLLING} AS rolling_avg_amt_5,
+       COUNT(transaction_id) OVER (PARTITION BY cc_num, transaction_year, transaction_month,
+                                   transaction_dayofweek) AS txn_count_per_day
+FROM silver {_ROLLING_WINDOW}
+"""
+
+MERGED_SUMMARY = MERGED_SILVER_CTE + SUMMARY_METRICS[len(SILVER_CTE):]
+
+SILVER_MONTH_PARTITIONS = SILVER_CTE + """
+SELECT transaction_year, transaction_month, COUNT(*) AS rows FROM silver GROUP BY ALL
+"""
+
+LAYER_ROW_COUNTS = SILVER_CTE + """,
+pairs AS (SELECT cc_num, category FROM silver WHERE is_fraud = '0' GROUP BY ALL)
+SELECT 'bronze_transactions' AS dataset, (SELECT COUNT(*) FROM card_txns) AS rows
+UNION ALL SELECT 'silver_transactions', COUNT(*) FROM silver
+UNION ALL SELECT 'gold_spend_by_category', COUNT(DISTINCT category) + 0 FROM silver
+UNION ALL SELECT 'gold_fraud_by_state', COUNT(*) FROM (SELECT state FROM silver GROUP BY state)
+UNION ALL SELECT 'gold_top_merchants', LEAST(10, COUNT(*)) FROM (SELECT merchant FROM silver GROUP BY merchant)
+UNION ALL SELECT 'gold_daily_transaction_trend', COUNT(*) FROM (SELECT transaction_date FROM silver GROUP BY 1)
+UNION ALL SELECT 'gold_customer_category_recommendations', COALESCE(SUM(LEAST(3, n)), 0)
+          FROM (SELECT cc_num, COUNT(*) AS n FROM pairs GROUP BY cc_num)
+UNION ALL SELECT 'gold_summary_metrics', 1
+"""
+
+VIEW_ROW_COUNTS = SILVER_CTE + """,
+pairs AS (SELECT cc_num, category FROM silver WHERE is_fraud = '0' GROUP BY ALL)
+SELECT 'category_analytics' AS view, COUNT(*) AS rows FROM (SELECT category FROM silver GROUP BY 1)
+UNION ALL SELECT 'fraud_analytics', COUNT(*) FROM (SELECT state FROM silver GROUP BY state)
+UNION ALL SELECT 'daily_trends', COUNT(*) FROM (SELECT transaction_date FROM silver GROUP BY 1)
+UNION ALL SELECT 'top_merchants', LEAST(10, COUNT(*)) FROM (SELECT merchant FROM silver GROUP BY merchant)
+UNION ALL SELECT 'customer_recommendations', COALESCE(SUM(LEAST(3, n)), 0)
+          FROM (SELECT cc_num, COUNT(*) AS n FROM pairs GROUP BY cc_num)
+UNION ALL SELECT 'summary_metrics', 1
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL by the name of the job it states."""
     return {
@@ -398,4 +456,10 @@ def reference_queries() -> dict[str, str]:
         "fraud_by_hour": HOURLY_FRAUD_RATES,
         "dq_rule_counts": QUALITY_RULE_COUNTS,
         "dq_quarantine": QUARANTINED_ROWS,
+        "upsert_updates": MERGED_TRANSACTIONS,
+        "late_row_recompute": MERGED_FEATURES,
+        "update_refresh": MERGED_SUMMARY,
+        "silver_partitioned_write": SILVER_MONTH_PARTITIONS,
+        "materialize_layers": LAYER_ROW_COUNTS,
+        "publish_views": VIEW_ROW_COUNTS,
     }

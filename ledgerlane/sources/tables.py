@@ -96,6 +96,12 @@ class TableStore:
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
+    def write_files(self, name: str, df: DataFrame, fmt: str, options: dict | None = None) -> str:
+        """Store `df` in format `fmt` as the new version of `name`; return its folder."""
+        path = f"{self.table_dir(name)}/{new_version()}"
+        df.write.mode("errorifexists").options(**(options or {})).format(fmt).save(path)
+        return path
+
     def read(self, name: str) -> DataFrame:
         path = self.current_path(name)
         if path is None:

@@ -47,6 +47,12 @@ JOBS = {
     "fraud_by_hour": jobs.fraud_by_hour_job,
     "dq_rule_counts": jobs.dq_rule_counts_job,
     "dq_quarantine": jobs.dq_quarantine_job,
+    "upsert_updates": jobs.upsert_updates_job,
+    "late_row_recompute": jobs.late_row_recompute_job,
+    "update_refresh": jobs.update_refresh_job,
+    "silver_partitioned_write": jobs.silver_partitioned_write_job,
+    "materialize_layers": jobs.materialize_layers_job,
+    "publish_views": jobs.publish_views_job,
 }
 
 SCALES = ("sf0.01", "odd")
