@@ -9,6 +9,8 @@ the stored rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from .operators.features import card_window_features, merchant_distance
 from .operators.clean import with_typed_columns
 from .session import work_path
 from .plans import batch
+from .streaming import auth
 from .sources.csv import with_lineage
 from .sources.tables import TableStore
 
@@ -357,3 +360,38 @@ def update_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _seed_current(spark, data_dir)
     delivery = bronze_from_table(spark, data_dir, TXN_UPDATES)
     return batch.refresh_after_delivery(spark, tables, exports_store(spark), delivery, batch.BatchSettings())
+
+
+# Authorization stream -------------------------------------------------------------
+
+
+def bus_path(data_dir: str) -> str:
+    """The bus files of a data folder, as a glob the streaming file source accepts."""
+    return f"{data_dir.rstrip('/')}/{AUTH_STREAM}*.parquet"
+
+
+def stream_root(spark: SparkSession, job: str, source: str) -> str:
+    """Output and checkpoint folder of a stream job, stable for a given source."""
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, "streams", job, digest)
+
+
+def _stream_job(op, job: str):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        source = bus_path(data_dir)
+        return op(spark, source, stream_root(spark, job, source))
+
+    run.__name__ = f"stream_{job}_job"
+    run.__doc__ = op.__doc__
+    return run
+
+
+stream_ingest_job = _stream_job(auth.ingest, "ingest")
+stream_dedup_job = _stream_job(auth.deduplicated, "dedup")
+stream_daily_totals_job = _stream_job(auth.daily_totals, "daily_totals")
+stream_spend_by_category_job = _stream_job(auth.spend_by_category, "spend_by_category")
+stream_merchant_windows_job = _stream_job(auth.merchant_windows, "merchant_windows")
+stream_card_daily_counts_job = _stream_job(auth.card_daily_counts, "card_daily_counts")
+stream_summary_metrics_job = _stream_job(auth.summary_metrics, "summary_metrics")
+stream_top_merchants_job = _stream_job(auth.top_merchants, "top_merchants")
+stream_rolling_average_job = _stream_job(auth.rolling_average, "rolling_average")

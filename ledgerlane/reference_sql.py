@@ -415,6 +415,93 @@ UNION ALL SELECT 'summary_metrics', 1
 """
 
 
+# --- authorization stream, final results -----------------------------------------
+
+_EVENT_TEXT = "json_extract_string(payload, '$.event_time')"
+BUS_CTE = f"""
+WITH msgs AS (
+  SELECT bus_partition, msg_offset, arrived_at AT TIME ZONE 'UTC' AS arrived_at, payload,
+         CASE WHEN json_valid(payload) THEN payload END AS p
+  FROM auth_stream),
+parsed AS (
+  SELECT bus_partition, msg_offset, arrived_at, payload,
+         json_extract_string(p, '$.txn_id') AS txn_id,
+         CASE WHEN regexp_matches(json_extract_string(p, '$.event_time'), '^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}\.\d{{3}}Z$')
+              THEN TRY_CAST(replace(replace(json_extract_string(p, '$.event_time'), 'T', ' '), 'Z', '') AS TIMESTAMP) END AS event_time,
+         json_extract_string(p, '$.cc_num') AS cc_num,
+         json_extract_string(p, '$.merchant') AS merchant,
+         json_extract_string(p, '$.category') AS category,
+         CASE WHEN json_type(p, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(json_extract_string(p, '$.amount') AS DECIMAL(38,2)) END AS amount_cents,
+         CASE WHEN json_type(p, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(json_extract_string(p, '$.amount') AS DOUBLE) END AS amount,
+         json_extract_string(p, '$.currency') AS currency,
+         json_extract_string(p, '$.entry_mode') AS entry_mode,
+         TRY_CAST(json_extract(p, '$.merch_lat') AS DOUBLE) AS merch_lat,
+         TRY_CAST(json_extract(p, '$.merch_long') AS DOUBLE) AS merch_long,
+         coalesce(json_type(p) = 'OBJECT', false) AS is_object
+  FROM msgs),
+valid AS (SELECT * FROM parsed WHERE is_object AND txn_id IS NOT NULL AND txn_id <> '' AND event_time IS NOT NULL),
+firsts AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY txn_id
+           ORDER BY arrived_at, bus_partition, msg_offset) AS rn FROM valid) WHERE rn = 1),
+counted AS (SELECT *, coalesce(merchant, 'UNKNOWN') AS merchant_name, coalesce(category, 'UNKNOWN') AS category_name
+            FROM firsts WHERE arrived_at <= event_time + INTERVAL 24 HOUR)
+"""
+
+STREAM_BRONZE = BUS_CTE + """
+SELECT bus_partition, msg_offset, arrived_at, txn_id, event_time, cc_num, merchant, category, amount, currency,
+       entry_mode, merch_lat, merch_long FROM valid
+"""
+
+STREAM_FIRST_COPIES = BUS_CTE + """
+SELECT txn_id, event_time, cc_num, amount, arrived_at, bus_partition, msg_offset FROM firsts
+"""
+
+STREAM_DAILY_TOTALS = BUS_CTE + """
+SELECT CAST(event_time AS DATE) AS event_date, CAST(SUM(amount_cents) AS DECIMAL(18,2)) AS spend,
+       COUNT(*) AS transactions FROM counted GROUP BY 1
+"""
+
+STREAM_CATEGORY_TOTALS = BUS_CTE + """
+SELECT category_name AS category, CAST(SUM(amount_cents) AS DECIMAL(18,2)) AS spend, COUNT(*) AS transactions
+FROM counted GROUP BY 1
+"""
+
+STREAM_MERCHANT_WINDOWS = BUS_CTE + """
+SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE AS window_end,
+       merchant_name AS merchant, COUNT(*) AS transactions, CAST(SUM(amount_cents) AS DECIMAL(18,2)) AS spend
+FROM counted GROUP BY 1, 2, 3
+"""
+
+STREAM_CARD_DAILY_COUNTS = BUS_CTE + """
+SELECT cc_num, CAST(event_time AS DATE) AS event_date, COUNT(*) AS transactions,
+       CAST(SUM(amount_cents) AS DECIMAL(18,2)) AS spend FROM counted GROUP BY 1, 2
+"""
+
+STREAM_TOP_MERCHANTS = BUS_CTE + """
+SELECT merchant_name AS merchant, CAST(SUM(amount_cents) AS DECIMAL(18,2)) AS spend, COUNT(*) AS transactions
+FROM counted GROUP BY 1 ORDER BY SUM(amount_cents) DESC NULLS LAST, merchant ASC NULLS FIRST LIMIT 10
+"""
+
+STREAM_SUMMARY = BUS_CTE + """
+SELECT (SELECT COUNT(*) FROM parsed) - (SELECT COUNT(*) FROM valid) AS invalid_messages,
+       (SELECT COUNT(*) FROM valid) - (SELECT COUNT(*) FROM firsts) AS duplicate_messages,
+       (SELECT COUNT(*) FROM firsts) - (SELECT COUNT(*) FROM counted) AS late_messages,
+       COUNT(*) AS transactions, COUNT(DISTINCT cc_num) AS distinct_cards, COUNT(DISTINCT merchant) AS distinct_merchants,
+       CAST(SUM(amount_cents) AS DECIMAL(18,2)) AS total_amount
+FROM counted
+"""
+
+STREAM_ROLLING_AVERAGES = BUS_CTE + """
+SELECT txn_id, cc_num, event_time,
+       CAST(SUM(CAST(amount AS DECIMAL(38,12))) OVER w AS DOUBLE) / NULLIF(COUNT(amount) OVER w, 0) AS rolling_avg_amount
+FROM counted
+WINDOW w AS (PARTITION BY cc_num ORDER BY event_time ASC NULLS FIRST, txn_id ASC NULLS FIRST
+             ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL by the name of the job it states."""
     return {
@@ -462,4 +549,13 @@ def reference_queries() -> dict[str, str]:
         "silver_partitioned_write": SILVER_MONTH_PARTITIONS,
         "materialize_layers": LAYER_ROW_COUNTS,
         "publish_views": VIEW_ROW_COUNTS,
+        "stream_ingest": STREAM_BRONZE,
+        "stream_dedup": STREAM_FIRST_COPIES,
+        "stream_daily_totals": STREAM_DAILY_TOTALS,
+        "stream_spend_by_category": STREAM_CATEGORY_TOTALS,
+        "stream_merchant_windows": STREAM_MERCHANT_WINDOWS,
+        "stream_card_daily_counts": STREAM_CARD_DAILY_COUNTS,
+        "stream_top_merchants": STREAM_TOP_MERCHANTS,
+        "stream_summary_metrics": STREAM_SUMMARY,
+        "stream_rolling_average": STREAM_ROLLING_AVERAGES,
     }

@@ -1,0 +1 @@
+"""Structured Streaming jobs: the authorization bus and landing transaction files."""

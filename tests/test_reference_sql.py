@@ -53,6 +53,15 @@ JOBS = {
     "silver_partitioned_write": jobs.silver_partitioned_write_job,
     "materialize_layers": jobs.materialize_layers_job,
     "publish_views": jobs.publish_views_job,
+    "stream_ingest": jobs.stream_ingest_job,
+    "stream_dedup": jobs.stream_dedup_job,
+    "stream_daily_totals": jobs.stream_daily_totals_job,
+    "stream_spend_by_category": jobs.stream_spend_by_category_job,
+    "stream_merchant_windows": jobs.stream_merchant_windows_job,
+    "stream_card_daily_counts": jobs.stream_card_daily_counts_job,
+    "stream_top_merchants": jobs.stream_top_merchants_job,
+    "stream_summary_metrics": jobs.stream_summary_metrics_job,
+    "stream_rolling_average": jobs.stream_rolling_average_job,
 }
 
 SCALES = ("sf0.01", "odd")
