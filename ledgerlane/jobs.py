@@ -14,7 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions import amount_double, wallclock
+from .functions import amount_double, coordinate, wallclock
+from .models import fraud, segments
 from .operators import analytics, gold, quality, reports
 from .operators.clean import clean_transactions, deduplicate, fill_unknowns, name_key
 from .operators.features import card_window_features, merchant_distance
@@ -23,7 +24,7 @@ from .session import work_path
 from .plans import batch
 from .streaming import auth
 from .sources.csv import with_lineage
-from .sources.tables import TableStore
+from .sources.tables import TableStore, new_version
 
 CARD_TXNS = "card_txns"
 TXN_UPDATES = "txn_updates"
@@ -395,3 +396,55 @@ stream_card_daily_counts_job = _stream_job(auth.card_daily_counts, "card_daily_c
 stream_summary_metrics_job = _stream_job(auth.summary_metrics, "summary_metrics")
 stream_top_merchants_job = _stream_job(auth.top_merchants, "top_merchants")
 stream_rolling_average_job = _stream_job(auth.rolling_average, "rolling_average")
+
+
+# Models -----------------------------------------------------------------------------
+
+
+def fraud_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on labelled rows before the cut-off, store the model, store and return holdout scores."""
+    silver = clean(spark, data_dir)
+    model = fraud.train(silver)
+    model.write().save(work_path(spark, "models", "fraud", new_version()))
+    return store(spark).write("fraud_holdout_scores", fraud.score_holdout(model, silver))
+
+
+def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    cards, _, centroids = segments.segment(clean(spark, data_dir))
+    tables = store(spark)
+    tables.write("segment_centroids", centroids)
+    return tables.write("customer_segments", cards)
+
+
+def fraud_stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score live authorizations with a model trained on labelled card transactions.
+
+    Messages carry no cardholder home, so the stream is joined with each
+    card's home position from the transactions (a stream-static join,
+    shuffled by card) and the model uses row features only.
+    """
+    silver = clean(spark, data_dir)
+    model = fraud.train(silver, with_history=False)
+    homes = silver.groupBy("cc_num").agg(
+        F.min(F.struct(coordinate("lat").alias("lat"), coordinate("long").alias("long"))).alias("home")
+    )
+    source = bus_path(data_dir)
+    root = stream_root(spark, "fraud_scoring", source)
+    parsed = auth.parse_messages(auth.read_bus(spark, source)).filter("valid")
+    joined = parsed.join(homes, "cc_num", "left")
+    distance = F.sqrt(
+        (F.col("home.lat") - F.col("merch_lat")) ** 2 + (F.col("home.long") - F.col("merch_long")) ** 2
+    )
+    feats = fraud.row_features(
+        joined.withColumn("event_wallclock", F.col("event_time").cast("timestamp_ntz")),
+        "amount",
+        "event_wallclock",
+        "category",
+        distance,
+    ).withColumn("weight", F.lit(1.0))
+    scored = model.transform(feats)
+    out = scored.select(
+        "bus_partition", "msg_offset", "txn_id", "cc_num", "event_time", fraud.fraud_score(scored).alias("fraud_score")
+    )
+    auth.run_until_caught_up(out.writeStream.format("parquet").option("path", f"{root}/scores"), f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/scores")

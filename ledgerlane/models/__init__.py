@@ -1,0 +1 @@
+"""Spark ML models: fraud scoring and customer segments."""
