@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import UNKNOWN, amount_double, wallclock
@@ -50,23 +50,14 @@ def deduplicate(df: DataFrame, key: str = KEY, order: Sequence[str] | None = Non
     contents, so reruns, reshuffles and splits of the input give the same
     result, and applying it twice changes nothing.
 
-    The minimum is an ordinary aggregate, so Spark combines duplicates on the
-    map side before the shuffle by key and no group is ever held in memory
-    whole.
+    A first-row filter over a window is planned by Spark as a per-group limit
+    that also runs before the shuffle by key, so each map task sends at most
+    one row per key: even a key held by a large share of the rows (the null
+    key, say) reaches its reducer as one row per map task.
     """
-    columns = df.columns
-    order = [c for c in (order or columns) if c != key]
-    rest = [c for c in columns if c != key and c not in order]
-    fields = []
-    for i, c in enumerate(order):
-        # (is null, value) orders nulls after every value of the column.
-        fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
-    fields += [F.col(c).alias(f"r{i}") for i, c in enumerate(rest)]
-    best = df.groupBy(key).agg(F.min(F.struct(*fields)).alias("_best"))
-    picked = {c: F.col(f"_best.v{i}") for i, c in enumerate(order)}
-    picked.update({c: F.col(f"_best.r{i}") for i, c in enumerate(rest)})
-    picked[key] = F.col(key)
-    return best.select(*[picked[c].alias(c) for c in columns])
+    order = [c for c in (order or df.columns) if c != key]
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return df.withColumn("_first", F.row_number().over(w)).filter(F.col("_first") == 1).drop("_first")
 
 
 def fill_unknowns(df: DataFrame, columns: Sequence[str] = ("merchant", "category")) -> DataFrame:
