@@ -1,4 +1,9 @@
-"""Fraud scoring: a gradient-boosted tree classifier on transaction and card-history features.
+"""Fraud scoring: a class-weighted logistic regression on transaction and card-history features.
+
+The label follows smooth trends (larger amounts, night hours, a few
+categories, bursts on one card), which a regularised linear model on
+standardised features captures without the over-fitting deeper trees show
+on rare positives; it is also cheap to train and to apply at scale.
 
 Training uses labelled rows before a cut-off date and scores every labelled
 row from that date on, so no label of the scored period reaches the model.
@@ -12,8 +17,8 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +27,15 @@ from ..functions import UNKNOWN, coordinate, is_fraud, is_known_label
 
 CUTOFF = _dt.date(2024, 10, 1)
 ROW_FEATURES = ["log_amount", "refund", "hour", "night", "dayofweek", "distance"]
-HISTORY_FEATURES = ["card_rows_before", "card_rows_last_day", "amount_vs_card_mean", "seconds_since_previous"]
+HISTORY_FEATURES = [
+    "card_rows_before",
+    "card_rows_last_day",
+    "card_rows_last_hour",
+    "card_rows_last_10min",
+    "amount_vs_card_mean",
+    "amount_vs_card_max",
+    "seconds_since_previous",
+]
 
 
 def row_features(df: DataFrame, amount: str, time: str, category: str, distance: Column | None) -> DataFrame:
@@ -50,12 +63,21 @@ def history_features(df: DataFrame, card: str, time: str, amount: str, key: str)
     seconds = F.unix_seconds(F.col(time).cast("timestamp"))
     ordered = Window.partitionBy(card).orderBy(F.col(time).asc_nulls_first(), F.col(key))
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    last_day = Window.partitionBy(card).orderBy(seconds).rangeBetween(-86_400, -1)
+    by_seconds = Window.partitionBy(card).orderBy(seconds)
+    last_day = by_seconds.rangeBetween(-86_400, -1)
+    last_hour = by_seconds.rangeBetween(-3_600, -1)
+    last_10min = by_seconds.rangeBetween(-600, -1)
     mean_before = F.avg(amount).over(before)
+    max_before = F.max(amount).over(before)
     return df.withColumns(
         {
             "card_rows_before": F.count(F.lit(1)).over(before).cast("double"),
             "card_rows_last_day": F.coalesce(F.count(F.lit(1)).over(last_day), F.lit(0)).cast("double"),
+            "card_rows_last_hour": F.coalesce(F.count(F.lit(1)).over(last_hour), F.lit(0)).cast("double"),
+            "card_rows_last_10min": F.coalesce(F.count(F.lit(1)).over(last_10min), F.lit(0)).cast("double"),
+            "amount_vs_card_max": F.coalesce(
+                F.try_divide(F.col(amount), F.when(F.abs(max_before) > 0.01, max_before)), F.lit(1.0)
+            ),
             "amount_vs_card_mean": F.coalesce(
                 F.try_divide(F.col(amount), F.when(F.abs(mean_before) > 0.01, mean_before)), F.lit(1.0)
             ),
@@ -77,16 +99,15 @@ def transaction_features(silver: DataFrame, with_history: bool = True) -> DataFr
     return out
 
 
-def pipeline(with_history: bool = True, seed: int = 7) -> Pipeline:
+def pipeline(with_history: bool = True) -> Pipeline:
     numeric = ROW_FEATURES + (HISTORY_FEATURES if with_history else [])
     return Pipeline(
         stages=[
             StringIndexer(inputCol="category_name", outputCol="category_index", handleInvalid="keep"),
             OneHotEncoder(inputCols=["category_index"], outputCols=["category_vector"], handleInvalid="keep"),
-            VectorAssembler(inputCols=numeric + ["category_vector"], outputCol="features", handleInvalid="keep"),
-            GBTClassifier(
-                labelCol="label", featuresCol="features", weightCol="weight", maxDepth=5, maxIter=40, seed=seed
-            ),
+            VectorAssembler(inputCols=numeric + ["category_vector"], outputCol="raw_features", handleInvalid="keep"),
+            StandardScaler(inputCol="raw_features", outputCol="features"),
+            LogisticRegression(labelCol="label", featuresCol="features", weightCol="weight", regParam=0.01, maxIter=200),
         ]
     )
 
