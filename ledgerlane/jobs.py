@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 
 from .functions import amount_double, coordinate, wallclock
 from .models import fraud, segments
-from .operators import analytics, gold, quality, reports
-from .operators.clean import clean_transactions, deduplicate, fill_unknowns, name_key
+from .operators import analytics, gold, quality
+from .operators.clean import clean_transactions, deduplicate, fill_unknowns, name_key, with_typed_columns
 from .operators.features import card_window_features, merchant_distance
-from .operators.clean import with_typed_columns
-from .session import work_path
 from .plans import batch
-from .streaming import auth
+from .session import work_path
 from .sources.csv import with_lineage
 from .sources.tables import TableStore, new_version
+from .streaming import auth
 
 CARD_TXNS = "card_txns"
 TXN_UPDATES = "txn_updates"
@@ -135,14 +134,7 @@ def export_row_cap_job(spark: SparkSession, data_dir: str, cap: int = 100) -> Da
 
 # Gold datasets, stored ------------------------------------------------------
 
-GOLD_BUILDERS = {
-    "gold_spend_by_category": gold.spend_by_category,
-    "gold_fraud_by_state": gold.fraud_by_state,
-    "gold_top_merchants": gold.top_merchants,
-    "gold_daily_transaction_trend": gold.daily_trend,
-    "gold_customer_category_recommendations": gold.category_recommendations,
-    "gold_summary_metrics": gold.summary_metrics,
-}
+GOLD_BUILDERS = batch.GOLD
 
 # Sort order of each gold dataset as (column, descending); stored Parquet keeps no row order.
 GOLD_ORDER = {
@@ -191,26 +183,15 @@ def gold_summary_metrics_job(spark, data_dir):
 
 # Reporting views over stored gold -----------------------------------------
 
-# View name, gold table it reads, and the projection that shapes it.
-VIEWS = {
-    "category_analytics": ("gold_spend_by_category", reports.report_categories),
-    "fraud_analytics": ("gold_fraud_by_state", reports.report_fraud_risk),
-    "daily_trends": ("gold_daily_transaction_trend", reports.report_daily_trends),
-    "top_merchants": ("gold_top_merchants", reports.report_top_merchants),
-    "customer_recommendations": ("gold_customer_category_recommendations", reports.report_recommendations),
-    "summary_metrics": ("gold_summary_metrics", reports.report_summary),
-}
-
-
 def publish_view(spark: SparkSession, tables: TableStore, view: str) -> DataFrame:
     """Register `view` over the stored gold table; the view stores nothing itself."""
-    source, shape = VIEWS[view]
+    source, shape = batch.VIEWS[view]
     shape(tables.read(source)).createOrReplaceTempView(view)
     return spark.table(view)
 
 
 def _report(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
-    source, _ = VIEWS[view]
+    source, _ = batch.VIEWS[view]
     tables = store(spark)
     tables.write(source, GOLD_BUILDERS[source](clean(spark, data_dir)))
     return publish_view(spark, tables, view)
