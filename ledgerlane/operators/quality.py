@@ -55,20 +55,26 @@ def row_rule_checks(key: str = "rec_id") -> dict[str, Column]:
 def rule_counts(raw: DataFrame, key: str = "rec_id") -> DataFrame:
     """One row per rule: rows breaking it (`failed`) and the table's row count.
 
-    One aggregation: row rules are conditional counts, and each repeat rule is
-    a row count minus an exact distinct count (of the key, and of the whole
-    row), which Spark evaluates by shuffling on the distinct value.
+    Row rules are conditional counts of one scan.  Each repeat rule is one
+    group-by (by the key, and by the whole row) whose groups beyond their
+    first row are the repeats; both combine on the map side, and summing the
+    group sizes gives the row count again, so no join is needed.
     """
     checks = row_rule_checks(key)
-    whole_row = F.struct(*raw.columns)
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(c).alias(n) for n, c in checks.items()],
-        (F.count(key) - F.count_distinct(key)).alias("repeated_id"),
-        (F.count(F.lit(1)) - F.count_distinct(whole_row)).alias("exact_repeat"),
-    )
-    stacked = ", ".join(f"'{n}', cast({n} as bigint)" for n in ALL_RULES)
-    return counts.selectExpr(f"stack({len(ALL_RULES)}, {stacked}) as (rule, failed)", "rows")
+    scan = raw.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(n) for n, c in checks.items()])
+    stacked = ", ".join(f"'{n}', cast({n} as bigint)" for n in checks)
+    row_rules = scan.selectExpr(f"stack({len(checks)}, {stacked}) as (rule, failed)", "rows")
+
+    def repeats(rule: str, keys: list[str], counted) -> DataFrame:
+        groups = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        return groups.agg(
+            F.coalesce(F.sum(F.when(counted, F.col("_n") - 1)), F.lit(0)).cast("long").alias("failed"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
+        ).select(F.lit(rule).alias("rule"), "failed", "rows")
+
+    by_id = repeats("repeated_id", [key], F.col(key).isNotNull())
+    by_row = repeats("exact_repeat", raw.columns, F.lit(True))
+    return row_rules.unionByName(by_id).unionByName(by_row)
 
 
 def quarantine(raw: DataFrame, key: str = "rec_id") -> DataFrame:
