@@ -319,8 +319,7 @@ def json_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seed_current(spark: SparkSession, data_dir: str) -> TableStore:
     tables = store(spark)
-    initial = bronze_from_table(spark, data_dir).transform(deduplicate)
-    tables.write(batch.CURRENT, initial)
+    batch.seed_current(tables, bronze_from_table(spark, data_dir))
     return tables
 
 

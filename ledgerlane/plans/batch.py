@@ -164,18 +164,31 @@ def typed_current(rows: DataFrame) -> DataFrame:
     return rows.transform(fill_unknowns).withColumn("amt", amount_double("amt"))
 
 
-def merge_delivery(current: DataFrame, delivery: DataFrame, key: str = KEY) -> DataFrame:
+# Buckets of the stored current-transactions table; size so a bucket holds about a gigabyte.
+CURRENT_BUCKETS = 64
+
+
+def unique_by_bucket(rows: DataFrame, key: str = KEY, buckets: int = CURRENT_BUCKETS) -> DataFrame:
+    """One row per id, hash-partitioned into `buckets` by id, ready for a bucketed write."""
+    return rows.transform(name_key, key).repartition(buckets, key).transform(deduplicate, key)
+
+
+def merge_delivery(current: DataFrame, delivery: DataFrame, key: str = KEY, buckets: int = CURRENT_BUCKETS) -> DataFrame:
     """Rows of `delivery` replace rows of `current` with the same id; new ids are added.
 
-    Both sides are reduced to one row per id first (a null id is one key).
+    The delivery is reduced to one row per id (a null id is one key).
     Nothing is deleted, and merging the same delivery again changes nothing.
-    The anti join shuffles both sides by id; Spark's adaptive skew handling
-    splits an oversized id partition.
+    When `current` is stored bucketed by id, the anti join reads it already
+    co-partitioned and only the delivery is shuffled.  Null ids never meet
+    under SQL equality, so the null-id row is resolved on its own.
     """
-    upd = delivery.transform(name_key, key).transform(deduplicate, key)
+    upd = unique_by_bucket(delivery, key, buckets)
     cur = current.transform(name_key, key)
-    kept = cur.join(upd.select(F.col(key).alias("_k")), cur[key].eqNullSafe(F.col("_k")), "left_anti")
-    return upd.unionByName(kept)
+    known = F.col(key).isNotNull()
+    kept = cur.filter(known).join(upd.filter(known).select(key), key, "left_anti")
+    null_update = upd.filter(~known).select(F.col(key).alias("_k")).limit(1)
+    kept_null = cur.filter(~known).join(null_update, cur[key].eqNullSafe(F.col("_k")), "left_anti")
+    return upd.unionByName(kept).unionByName(kept_null)
 
 
 def merged_transactions(card_txns: DataFrame, updates: DataFrame, key: str = KEY) -> DataFrame:
@@ -184,10 +197,15 @@ def merged_transactions(card_txns: DataFrame, updates: DataFrame, key: str = KEY
     return merge_delivery(base, updates, key)
 
 
-def upsert(tables: TableStore, delivery: DataFrame, key: str = KEY) -> DataFrame:
+def seed_current(tables: TableStore, rows: DataFrame, key: str = KEY, buckets: int = CURRENT_BUCKETS) -> DataFrame:
+    """Store the first current-transactions table: one row per id, bucketed by id."""
+    return tables.write(CURRENT, unique_by_bucket(rows, key, buckets), bucket_by=(key, buckets))
+
+
+def upsert(tables: TableStore, delivery: DataFrame, key: str = KEY, buckets: int = CURRENT_BUCKETS) -> DataFrame:
     """Merge `delivery` into the stored current-transactions table and store the result."""
-    merged = merge_delivery(tables.read(CURRENT), delivery, key)
-    return tables.write(CURRENT, merged)
+    merged = merge_delivery(tables.read(CURRENT), delivery, key, buckets)
+    return tables.write(CURRENT, merged, bucket_by=(key, buckets))
 
 
 def refresh_after_delivery(

@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITTED = "_SUCCESS"
+# Written beside a bucketed version: the bucket column and count, one per line.
+BUCKETING = "_BUCKETING"
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -86,10 +88,48 @@ class TableStore:
                 return f"{base}/{version}"
         return None
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Store `df` as the new version of `name` and return the stored table."""
+    def _catalog_name(self, name: str, version: str) -> str:
+        return f"ledgerlane_{name}_{version}".replace("-", "_")
+
+    def _bucketed(self, name: str, path: str, column: str, buckets: int) -> DataFrame:
+        table = self._catalog_name(name, path.rsplit("/", 1)[1])
+        if not self.spark.catalog.tableExists(table):
+            fields = self.spark.read.parquet(path).schema.fields
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+            self.spark.sql(
+                f"CREATE TABLE {table} ({columns}) USING parquet "
+                f"CLUSTERED BY (`{column}`) INTO {buckets} BUCKETS LOCATION '{path}'"
+            )
+        return self.spark.table(table)
+
+    def write(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        bucket_by: tuple[str, int] | None = None,
+    ) -> DataFrame:
+        """Store `df` as the new version of `name` and return the stored table.
+
+        With `bucket_by=(column, n)` the files are hash-bucketed by `column`,
+        so later joins and aggregations on it read the table already
+        co-partitioned instead of shuffling it.  Rows should arrive
+        partitioned the same way (`repartition(n, column)`), so each task
+        writes one file per bucket.
+        """
         version = new_version()
         path = f"{self.table_dir(name)}/{version}"
+        if bucket_by:
+            column, buckets = bucket_by
+            (
+                df.write.mode("errorifexists")
+                .format("parquet")
+                .bucketBy(buckets, column)
+                .option("path", path)
+                .saveAsTable(self._catalog_name(name, version))
+            )
+            write_text(self.spark, f"{path}/{BUCKETING}", f"{column}\n{buckets}\n")
+            return self._bucketed(name, path, column, buckets)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -106,6 +146,10 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"no stored table named {name} under {self.root}")
+        spec = read_text(self.spark, f"{path}/{BUCKETING}")
+        if spec:
+            column, buckets = spec.split()[:2]
+            return self._bucketed(name, path, column, int(buckets))
         return self.spark.read.parquet(path)
 
     def has(self, name: str) -> bool:

@@ -94,3 +94,21 @@ def test_monthly_reads_prune_to_their_partition(spark, stored_silver):
     text = formatted(month)
     assert re.search(r"PartitionFilters: \[.*transaction_year.*= 2024", text)
     assert month.count() == month.filter("transaction_month = 3").count() > 0
+
+
+def test_delivery_merge_does_not_shuffle_the_stored_table(spark, sf001):
+    from ledgerlane.plans import batch
+
+    tables = jobs.store(spark)
+    batch.seed_current(tables, jobs.bronze_from_table(spark, sf001))
+    current = tables.read(batch.CURRENT)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Large deliveries cannot be broadcast; plan the merge as if they could not.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(batch.merge_delivery(current, jobs.bronze_from_table(spark, sf001, "txn_updates")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    join = text[text.index("SortMergeJoin [transaction_id"):]
+    stored_side = join[: join.index("ledgerlane_current_transactions")]
+    assert "Exchange" not in stored_side
