@@ -13,10 +13,17 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for; a cluster launcher may override any of them.
+# Shuffles start fine-grained and adaptive execution merges them towards the
+# advisory size, so one setting serves a small test table and 100 TB alike;
+# oversized join partitions are split; scans read 512 MB splits.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.files.maxPartitionBytes": "512m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
