@@ -1,5 +1,6 @@
 """Splitting hot cards into day buckets gives the same features as whole-card windows."""
 
+import dataclasses
 import os
 
 import pytest
@@ -12,16 +13,18 @@ COLUMNS = ["transaction_id", "rolling_avg_amt_5", "txn_count_per_day", "txn_coun
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("bucket_days", [1, 7])
+@pytest.mark.parametrize("width", [60, 3600, 86400, 604800])
 @pytest.mark.parametrize("broadcast_rows", [0, 2_000_000])
-def test_split_equals_whole_card_windows(spark, test_data_dir, scale, bucket_days, broadcast_rows):
+def test_split_equals_whole_card_windows(spark, test_data_dir, scale, width, broadcast_rows):
     rows = clean_transactions(spark.read.parquet(os.path.join(test_data_dir, scale, "card_txns.parquet")))
     # A threshold far below the real one makes the busiest cards hot.
     hot = find_hot_keys(rows, min_rows=20, max_keys=8)
     assert hot.keys
+    # Force one bucket width on every split card, from a minute to a week.
+    hot = dataclasses.replace(hot, widths=tuple(width for _ in hot.keys))
     plain = card_window_features(rows, daily="txn_count_calendar_day").select(*COLUMNS)
     split = card_window_features(
-        rows, hot=hot, bucket_days=bucket_days, broadcast_rows=broadcast_rows, daily="txn_count_calendar_day"
+        rows, hot=hot, broadcast_rows=broadcast_rows, daily="txn_count_calendar_day"
     ).select(*COLUMNS)
     _, want = spark_rows(plain)
     _, got = spark_rows(split)
@@ -33,3 +36,15 @@ def test_hot_list_is_bounded(spark, sf001):
     rows = clean_transactions(spark.read.parquet(os.path.join(sf001, "card_txns.parquet")))
     hot = find_hot_keys(rows, min_rows=1, max_keys=3)
     assert len(hot.keys) == 3
+
+
+def test_bucket_width_follows_density():
+    from ledgerlane.operators.features import bucket_width
+
+    year = 365 * 86400
+    # A third of 400 billion rows over two years, about 2,100 rows a second:
+    # fifteen-minute buckets of about 1.9 million rows.
+    assert bucket_width(133_000_000_000, 2 * year, 2_000_000) == 900
+    # A card with 5 million rows over a year: about 2.5 days per 2 million rows.
+    assert bucket_width(5_000_000, year, 2_000_000) == 172800
+    assert bucket_width(10, 0, 2_000_000) == 60
