@@ -45,6 +45,8 @@ def test_bucket_width_follows_density():
     # A third of 400 billion rows over two years, about 2,100 rows a second:
     # fifteen-minute buckets of about 1.9 million rows.
     assert bucket_width(133_000_000_000, 2 * year, 2_000_000) == 900
-    # A card with 5 million rows over a year: about 2.5 days per 2 million rows.
-    assert bucket_width(5_000_000, year, 2_000_000) == 172800
+    # 5 million rows over a year would need 146-day buckets; widths stop at a week.
+    assert bucket_width(5_000_000, year, 2_000_000) == 604800
+    # 500 million rows over a year: 2 million rows take about 1.5 days, so one-day buckets.
+    assert bucket_width(500_000_000, year, 2_000_000) == 86400
     assert bucket_width(10, 0, 2_000_000) == 60
