@@ -61,6 +61,7 @@ class BatchSettings:
     processed_at: _dt.datetime | None = None
     hot_min_rows: int = 2_000_000
     hot_max_keys: int = 256
+    hot_bucket_rows: int = 2_000_000
     export_cap: int = 100
     partition_silver: bool = True
 
@@ -74,7 +75,9 @@ def hot_cards(bronze: DataFrame, settings: BatchSettings) -> HotKeys:
     from ..functions import wallclock
 
     timed = bronze.select("cc_num", wallclock("trans_date_trans_time").alias("event_time"))
-    return find_hot_keys(timed, min_rows=settings.hot_min_rows, max_keys=settings.hot_max_keys)
+    return find_hot_keys(
+        timed, min_rows=settings.hot_min_rows, max_keys=settings.hot_max_keys, target_rows=settings.hot_bucket_rows
+    )
 
 
 def refresh_silver(tables: TableStore, settings: BatchSettings, source: str = BRONZE) -> DataFrame:
