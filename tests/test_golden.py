@@ -268,3 +268,16 @@ def test_missing_required_column_fails_and_extra_column_passes(spark):
         f.write(lines[0] + ",channel\n" + lines[3] + ",web\n")
     silver = build_silver(read_bronze_csv(spark, extra))
     assert "channel" in silver.columns and silver.first()["channel"] == "web"
+
+
+def test_quality_report_lists_every_rule_once_even_when_empty(spark):
+    from ledgerlane.operators.quality import ALL_RULES, rule_counts
+
+    empty = spark.createDataFrame(
+        [],
+        "rec_id string, trans_date_trans_time string, cc_num string, merchant string, category string, "
+        "amt string, state string, lat string, long string, merch_lat string, merch_long string, is_fraud string",
+    )
+    got = {r["rule"]: (r["failed"], r["rows"]) for r in rule_counts(empty).collect()}
+    assert sorted(got) == sorted(ALL_RULES)
+    assert set(got.values()) == {(0, 0)}
