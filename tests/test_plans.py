@@ -112,3 +112,32 @@ def test_delivery_merge_does_not_shuffle_the_stored_table(spark, sf001):
     join = text[text.index("SortMergeJoin [transaction_id"):]
     stored_side = join[: join.index("ledgerlane_current_transactions")]
     assert "Exchange" not in stored_side
+
+
+def _tree(node):
+    yield node
+    children = node.children()
+    for i in range(children.size()):
+        yield from _tree(children.apply(i))
+
+
+def test_split_cards_shuffle_the_rows_once_by_card_and_bucket(spark, sf001):
+    import dataclasses
+
+    from ledgerlane.operators.features import card_window_features, find_hot_keys
+
+    rows = jobs.clean(spark, sf001)
+    hot = find_hot_keys(rows, min_rows=20, max_keys=4)
+    hot = dataclasses.replace(hot, widths=tuple(3600 for _ in hot.keys))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = card_window_features(rows, hot=hot, broadcast_rows=0, daily="txn_count_calendar_day")
+        root = out._jdf.queryExecution().executedPlan().initialPlan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    join = next(n for n in _tree(root) if n.nodeName() == "SortMergeJoin" and "LeftOuter" in n.toString())
+    row_side = list(_tree(join.children().apply(0)))
+    shuffles = [n.toString().split("\n")[0] for n in row_side if n.nodeName() == "Exchange"]
+    assert len(shuffles) == 2, shuffles
+    assert "transaction_id" in shuffles[1] and "cc_num" in shuffles[0] and "_bucket" in shuffles[0]
