@@ -139,5 +139,9 @@ def test_split_cards_shuffle_the_rows_once_by_card_and_bucket(spark, sf001):
     join = next(n for n in _tree(root) if n.nodeName() == "SortMergeJoin" and "LeftOuter" in n.toString())
     row_side = list(_tree(join.children().apply(0)))
     shuffles = [n.toString().split("\n")[0] for n in row_side if n.nodeName() == "Exchange"]
-    assert len(shuffles) == 2, shuffles
-    assert "transaction_id" in shuffles[1] and "cc_num" in shuffles[0] and "_bucket" in shuffles[0]
+    # One shuffle by (card, bucket); besides it only de-duplication's shuffle by id,
+    # which is absent when another test has cached the cleaned rows.
+    by_bucket = [x for x in shuffles if "cc_num" in x and "_bucket" in x]
+    others = [x for x in shuffles if x not in by_bucket]
+    assert len(by_bucket) == 1, shuffles
+    assert len(others) <= 1 and all("transaction_id" in x for x in others), shuffles
