@@ -351,10 +351,15 @@ def bus_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/{AUTH_STREAM}*.parquet"
 
 
+# Layout of stream outputs and checkpoints; a new value starts fresh state
+# instead of resuming state written in an older, incompatible layout.
+STREAM_LAYOUT = "layout-2"
+
+
 def stream_root(spark: SparkSession, job: str, source: str) -> str:
     """Output and checkpoint folder of a stream job, stable for a given source."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return work_path(spark, "streams", job, digest)
+    return work_path(spark, "streams", STREAM_LAYOUT, job, digest)
 
 
 def _stream_job(op, job: str):
