@@ -115,10 +115,17 @@ def layer_counts(tables: TableStore) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, tables: TableStore) -> DataFrame:
-    """Register the six reporting views over the stored gold tables; return their row counts."""
+    """Register the six reporting views over the stored gold tables; return their row counts.
+
+    Each view is registered in the session and in Spark's `global_temp`
+    database, where other sessions of the application (a SQL endpoint
+    serving dashboards, say) find it too.
+    """
     counts = []
     for view, (source, shape) in VIEWS.items():
-        shape(tables.read(source)).createOrReplaceTempView(view)
+        shaped = shape(tables.read(source))
+        shaped.createOrReplaceTempView(view)
+        shaped.createOrReplaceGlobalTempView(view)
         counts.append(spark.table(view).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(view).alias("view"), "rows"))
     out = counts[0]
     for c in counts[1:]:

@@ -96,6 +96,8 @@ def test_views_answer_sql(spark, sf001):
     assert bands <= {"High Risk", "Medium Risk", "Low Risk"}
     top = spark.sql("SELECT max(recommendation_rank) FROM customer_recommendations").first()[0]
     assert top == 3
+    other = spark.newSession()
+    assert other.sql("SELECT count(*) FROM global_temp.summary_metrics").first()[0] == 1
 
 
 def test_stream_scores_are_probabilities(spark, sf001):
