@@ -11,6 +11,7 @@ from ledgerlane.llm.bpe import Tokenizer
 from ledgerlane.llm.contamination import find_leaks
 from ledgerlane.llm.language import identify_language
 from ledgerlane.llm.lines import remove_repeated_lines
+from ledgerlane.llm.neighbours import nearest
 from ledgerlane.llm.quality import fit_quality
 from ledgerlane.llm.sharding import assign_shards, text_size
 from ledgerlane.llm.shingle_join import similar_documents
@@ -73,6 +74,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten nearest vectors of every hundredth vector."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 100 = 0"), "vec_id", "embedding", 10)
+
+
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that link by shared four-word shingles at 85 in 100 or more."""
     found = similar_documents(read(spark, data_dir, "documents"), "doc_id", "text", words=4, percent=85)
