@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SPAN = 1 << 32
+LEAST_RANGES = 64
 
 
 def text_size(text: Column) -> Column:
@@ -37,7 +38,7 @@ def assign_shards(
     source is a source like any other.  An empty table gives an empty result.
     """
     total = rows.count()
-    ranges = max(1, -(-total // rows_per_range))
+    ranges = max(LEAST_RANGES, -(-total // rows_per_range))
     shuffled = rows.select(
         F.col(key).alias("key"), F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("source")
     ).withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 32))
