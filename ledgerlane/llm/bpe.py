@@ -10,21 +10,26 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
+from collections.abc import Iterator
 import re
-from itertools import chain
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 # The split pattern of the public byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = 1 << 62
 FAN = 32
 KEPT = 500_000
+BATCH_TOKENS = 1_000_000
 SPACE_AFTER_SPACE = re.compile(r"\s ").search
 
 
@@ -74,12 +79,12 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class _Kept(dict):
-    """Ids by text; short texts are kept, as words repeat."""
+    """Ids by text, as bytes of 32-bit numbers; short texts are kept, as words repeat."""
 
     def __init__(self, encode):
         self.encode = encode
 
-    def __missing__(self, text: str) -> list[int]:
+    def __missing__(self, text: str) -> bytes:
         ids = self.encode(text)
         if len(text) <= 64:
             self[text] = ids
@@ -91,25 +96,30 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.split = regex.compile(pattern).findall
-        self.pieces = _Kept(lambda piece: merge(piece.encode("utf-8", "replace"), ranks))
-        self.words = _Kept(self._pieces)
+        self.pieces = _Kept(lambda piece: array("i", merge(piece.encode("utf-8", "replace"), ranks)).tobytes())
+        self.words = _Kept(self._word)
         self.tokens = {i: token for token, i in ranks.items()}
 
-    def _pieces(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
+    def _pieces(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
-    def encode(self, text: str | None) -> list[int]:
+    def _word(self, text: str) -> bytes:
+        """A word of one piece is kept as a word only."""
+        pieces = self.split(text)
+        return self.pieces.encode(text) if len(pieces) == 1 else b"".join(map(self.pieces.__getitem__, pieces))
+
+    def encode(self, text: str | None) -> np.ndarray:
         for kept in (self.pieces, self.words):
             if len(kept) > KEPT:
                 kept.clear()
         if not text or SPACE_AFTER_SPACE(text):
-            return self._pieces(text or "")
+            return np.frombuffer(self._pieces(text or ""), np.int32)
         # No piece reaches over a space that follows a word, so words can be looked up whole.
         first, *rest = text.split(" ")
-        return self._pieces(first) + list(chain.from_iterable([self.words[" " + word] for word in rest]))
+        return np.frombuffer(self._pieces(first) + b"".join([self.words[" " + word] for word in rest]), np.int32)
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 _codecs: dict[str, Codec] = {}
@@ -124,28 +134,43 @@ def _codec(shared: Broadcast, name: str) -> Codec:
 
 
 class Tokenizer:
-    """Encoding and decoding as column functions, with the vocabulary sent to the workers once."""
+    """Encodes and decodes columns; the vocabulary goes to the workers once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        ranks = load_ranks(spark, path)
-        shared, name = spark.sparkContext.broadcast(ranks), path
-
-        @F.pandas_udf("array<int>")
-        def encode(texts: pd.Series) -> pd.Series:
-            codec = _codec(shared, name)
-            return pd.Series([np.array(codec.encode(x), np.int32) for x in texts], dtype=object)
+        self.shared, self.name = spark.sparkContext.broadcast(load_ranks(spark, path)), path
 
-        @F.pandas_udf("binary")
-        def decode(ids: pd.Series) -> pd.Series:
-            codec = _codec(shared, name)
-            return pd.Series([None if x is None else codec.decode(x.tolist()) for x in ids], dtype=object)
+    def encode(self, rows: DataFrame, text: str, ids: str, decoded: str | None = None) -> DataFrame:
+        """Add the token ids of a text as `ids`; a null or empty text has none.
 
-        self._encode, self._decode = encode, decode
+        With `decoded`, also add the bytes that these ids stand for.  Columns of those names
+        are replaced, all others stay.  Rows leave in parts of bounded size.
+        """
+        shared, name = self.shared, self.name
+        kept = rows.select(*[c for c in rows.columns if c == text or c not in (ids, decoded)])
+        source = kept.withColumnRenamed(text, "_text") if text in (ids, decoded) else kept.withColumn("_text", F.col(text))
 
-    def encode(self, text: Column) -> Column:
-        """Token ids of a text; none for a null or empty text."""
-        return self._encode(text)
+        def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            codec = _codec(shared, name)
+            for batch in batches:
+                start, found, size = 0, [], 0
+                for at, value in enumerate(batch.pop("_text"), 1):
+                    found.append(codec.encode(value))
+                    size += len(found[-1])
+                    if size > BATCH_TOKENS or at == len(batch):
+                        part = batch.iloc[start:at].assign(**{ids: found})
+                        yield part.assign(**{decoded: [codec.decode(x) for x in found]}) if decoded else part
+                        start, found, size = at, [], 0
+
+        schema = StructType([f for f in source.schema if f.name != "_text"]).add(ids, ArrayType(IntegerType()))
+        return source.mapInPandas(encode, schema.add(decoded, BinaryType()) if decoded else schema)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for; null for null."""
-        return self._decode(ids)
+        shared, name = self.shared, self.name
+
+        @F.pandas_udf("binary")
+        def decode(batch: pd.Series) -> pd.Series:
+            codec = _codec(shared, name)
+            return pd.Series([None if x is None else codec.decode(x) for x in batch], dtype=object)
+
+        return decode(ids)

@@ -55,12 +55,12 @@ def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     tokenizer = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    encoded = read(spark, data_dir, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    texts = read(spark, data_dir, "documents").select("doc_id", "text")
+    return tokenizer.encode(texts, "text", "ids", "text").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
