@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlane.llm.binding import let
-from ledgerlane.llm.scratch import stored
+from ledgerlane.llm.scratch import small_side, stored
 
 # Slots in the order in which they are cut out; a unit counts only right after a number.
 NAME = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+"
@@ -92,7 +92,7 @@ def find_leaks(
     met = there.join(sought, "hash").groupBy("key", "question").agg(F.collect_set(F.col("at") - F.col("asked_at")).alias("shifts"))
     met = stored(met, "leak-candidates")
     near = (
-        documents.join(met, "key")
+        documents.join(small_side(met), "key")
         .select("key", "question", "shifts", _template(F.col("text")).alias("words"), F.array(*_fillings(F.col("text"))).alias("fill"))
         .withColumn("values", _values(F.col("words"), "fill"))
         .join(asked, "question")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlane.session import work_path
 
@@ -19,3 +20,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, "llm", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+BROADCAST_ROWS = 2_000_000
+
+
+def small_side(table: DataFrame) -> DataFrame:
+    """Mark a stored table of a few plain columns for broadcast if it has at most `BROADCAST_ROWS` rows.
+
+    A larger one is joined by a shuffle.  Use it against texts, which are dear to move.
+    """
+    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table

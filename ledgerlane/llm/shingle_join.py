@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlane.llm.components import components
-from ledgerlane.llm.scratch import stored
+from ledgerlane.llm.scratch import small_side, stored
 from ledgerlane.llm.words import mix, shingle_set
 
 BAND = 1.25
@@ -180,11 +180,13 @@ def _clusters(documents: DataFrame, words: int, percent: int, seed: int) -> Data
 
     filed = documents.mapInPandas(file, "key long, band int, node long")
     sorted_keys = filed.repartition("key").sortWithinPartitions("key", "node")
-    met = sorted_keys.mapInPandas(link, "band int, a long, b long").distinct()
-    at_band = lambda c: F.struct("band", F.col(c).alias("node"))
-    found = components(met.select(at_band("a").alias("a"), at_band("b").alias("b")), "a", "b")
-    part = F.xxhash64("component", F.lit(seed))
-    return stored(found.select(part.alias("part"), F.col("node.band").alias("band"), F.col("node.node").alias("node")), "clusters")
+    met = stored(sorted_keys.mapInPandas(link, "band int, a long, b long").distinct(), "shared-keys")
+    # A document is a place of its own in each band, numbered by a hash.
+    place = lambda c: F.xxhash64("band", c)
+    places = stored(met.select("band", F.explode(F.array("a", "b")).alias("node")).distinct(), "places")
+    found = components(met.select(place("a").alias("a"), place("b").alias("b")), "a", "b")
+    named = places.withColumn("place", place("node")).join(found.withColumnRenamed("node", "place"), "place")
+    return stored(named.select(F.xxhash64("component", F.lit(seed)).alias("part"), "band", "node"), "clusters")
 
 
 def similar_documents(rows: DataFrame, key: str, text: str, *, words: int = 5, percent: int = 80) -> DataFrame:
@@ -209,7 +211,7 @@ def similar_documents(rows: DataFrame, key: str, text: str, *, words: int = 5, p
     equal = stored(equal, "equal-sets")
     copies = sized.join(equal.where("copies > 1"), ["n_shingles", "a", "b"]).where("node != head").select("node", "head")
     copies = stored(copies, "set-copies")
-    single = documents.join(copies, "node", "left_anti").select("node", "text", F.lit(None).cast("int").alias("band"), F.lit(0).cast("long").alias("part"))
+    single = documents.join(small_side(copies.select("node")), "node", "left_anti").select("node", "text", F.lit(None).cast("int").alias("band"), F.lit(0).cast("long").alias("part"))
     seed = 0
     members = _clusters(single, words, percent, seed)
     while True:
@@ -219,7 +221,7 @@ def similar_documents(rows: DataFrame, key: str, text: str, *, words: int = 5, p
         before = members.join(large, "part").groupBy("part").count().agg(F.sum(F.pow("count", F.lit(2)))).first()[0] or 0
         if not before:
             break
-        again = documents.join(members.join(large, "part"), "node").select("node", "text", F.col("band").cast("int").alias("band"), "part")
+        again = documents.join(small_side(stored(members.join(large, "part"), "large-members")), "node").select("node", "text", F.col("band").cast("int").alias("band"), "part")
         seed += 1
         split = _clusters(again, words, percent, seed)
         after = split.groupBy("part").count().agg(F.sum(F.pow("count", F.lit(2)))).first()[0] or 0
@@ -234,7 +236,7 @@ def similar_documents(rows: DataFrame, key: str, text: str, *, words: int = 5, p
         for part in parts:
             yield pd.DataFrame({"node": part["node"], "shingles": [shingle_set(t, words).view(np.int64) for t in part["text"]]})
 
-    sets = documents.join(dealt.select("node").distinct(), "node").mapInPandas(shingles, "node long, shingles array<long>")
+    sets = documents.join(small_side(stored(dealt.select("node").distinct(), "clustered")), "node").mapInPandas(shingles, "node long, shingles array<long>")
     tiles = (
         sets.join(dealt, "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
