@@ -1,6 +1,6 @@
 """Typed readings of raw transaction text and exact money arithmetic."""
 
-from .money import as_money, half_up_div, money_average, money_sum, percent
+from .money import half_up_div, money_average, percent
 from .parse import (
     CLEAN_LABEL,
     FRAUD_LABEL,
@@ -26,7 +26,6 @@ __all__ = [
     "UNKNOWN",
     "amount_cents",
     "amount_double",
-    "as_money",
     "cents",
     "coordinate",
     "half_up_div",
@@ -34,7 +33,6 @@ __all__ = [
     "is_fraud",
     "is_known_label",
     "money_average",
-    "money_sum",
     "percent",
     "stripped",
     "wallclock",

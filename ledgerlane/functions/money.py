@@ -20,15 +20,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def money_sum(cents: str | Column) -> Column:
-    """Exact sum of cent-rounded decimal amounts; null when the group has none."""
-    return F.sum(_col(cents))
-
-
-def as_money(total: str | Column) -> Column:
-    return _col(total).cast(MONEY)
-
-
 def _floor_div(a: Column, b: Column) -> Column:
     """a div b for integral a >= 0 and b > 0, computed exactly.
 
@@ -62,4 +53,4 @@ def percent(part: str | Column, whole: str | Column) -> Column:
 
 def money_average(total: str | Column, count: str | Column) -> Column:
     """total / count rounded half up to cents, as decimal(18,2)."""
-    return half_up_div(total, count, 2).cast(MONEY)
+    return half_up_div(total, count, 2).try_cast(MONEY)

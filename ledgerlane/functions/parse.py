@@ -20,8 +20,9 @@ DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 # White space stripped around numeric text before it is read.
 _EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
-# Decimal type used to read amount text exactly before rounding to cents.
-EXACT_AMOUNT = "decimal(38,12)"
+# Decimal type used to read amounts exactly before rounding to cents.  Amounts of 10^16 or more
+# don't fit and count as missing in money totals, which leaves sums ten digits of room.
+EXACT_AMOUNT = "decimal(28,12)"
 MONEY = "decimal(18,2)"
 RATE = "decimal(5,2)"
 
@@ -67,7 +68,7 @@ def cents(amount: str | Column) -> Column:
     Spark converts a double to a decimal through its shortest decimal form,
     so an amount read from '0.145' becomes 0.15 here, as it would from the text.
     """
-    return F.round(_col(amount).cast(EXACT_AMOUNT), 2).cast("decimal(38,2)")
+    return F.round(_col(amount).try_cast(EXACT_AMOUNT), 2).cast("decimal(38,2)")
 
 
 def coordinate(c: str | Column) -> Column:

@@ -138,7 +138,7 @@ def summary_metrics(silver: DataFrame) -> DataFrame:
         "total_customers",
         "total_merchants",
         "total_categories",
-        F.col("_revenue").cast(MONEY).alias("total_revenue"),
+        F.col("_revenue").try_cast(MONEY).alias("total_revenue"),
         money_average("_revenue", "_amounts").alias("avg_transaction_value"),
         F.when(F.col("total_transactions") > 0, F.col("_fraud")).alias("total_fraud_cases"),
         percent("_fraud", "total_transactions").alias("overall_fraud_rate_percent"),

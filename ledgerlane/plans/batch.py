@@ -201,12 +201,6 @@ def merge_delivery(current: DataFrame, delivery: DataFrame, key: str = KEY, buck
     return upd.unionByName(kept).unionByName(kept_null)
 
 
-def merged_transactions(card_txns: DataFrame, updates: DataFrame, key: str = KEY) -> DataFrame:
-    """One raw-text row per id over both deliveries, the later delivery winning."""
-    base = card_txns.transform(name_key, key).transform(deduplicate, key)
-    return merge_delivery(base, updates, key)
-
-
 def seed_current(tables: TableStore, rows: DataFrame, key: str = KEY, buckets: int = CURRENT_BUCKETS) -> DataFrame:
     """Store the first current-transactions table: one row per id, bucketed by id."""
     return tables.write(CURRENT, unique_by_bucket(rows, key, buckets), bucket_by=(key, buckets))
@@ -237,10 +231,3 @@ def refresh_after_delivery(
     publish_views(spark, tables)
     export_json(spark, tables, exports, settings.export_cap)
     return tables.read("gold_summary_metrics")
-
-
-def refreshed_features(merged: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Rolling averages and weekday counts over merged rows, as a full rebuild would give."""
-    from ..operators.clean import with_typed_columns
-
-    return card_window_features(merged.transform(with_typed_columns), hot=hot)

@@ -130,6 +130,9 @@ class TableStore:
             )
             write_text(self.spark, f"{path}/{BUCKETING}", f"{column}\n{buckets}\n")
             return self._bucketed(name, path, column, buckets)
+        if partition_by:
+            # Else every task would write a file to every partition.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
