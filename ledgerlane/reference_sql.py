@@ -418,7 +418,7 @@ UNION ALL SELECT 'summary_metrics', 1
 # --- authorization stream, final results -----------------------------------------
 
 _EVENT_TEXT = "json_extract_string(payload, '$.event_time')"
-BUS_CTE = f"""
+BUS_CTE = rf"""
 WITH msgs AS (
   SELECT bus_partition, msg_offset, arrived_at AT TIME ZONE 'UTC' AS arrived_at, payload,
          CASE WHEN json_valid(payload) THEN payload END AS p
