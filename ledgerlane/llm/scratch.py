@@ -25,9 +25,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 BROADCAST_ROWS = 2_000_000
 
 
-def small_side(table: DataFrame) -> DataFrame:
-    """Mark a stored table of a few plain columns for broadcast if it has at most `BROADCAST_ROWS` rows.
+def small_side(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table for broadcast if it has at most `rows` rows; the default suits a few plain columns.
 
     A larger one is joined by a shuffle.  Use it against texts, which are dear to move.
     """
-    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table

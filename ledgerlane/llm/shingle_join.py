@@ -16,9 +16,11 @@ What a document files for a band:
 
 Documents that share keys form clusters.  Large clusters file again under another hash,
 each cluster by itself, as long as that splits them: chance ties don't recur, while similar
-pairs share a key every time.  Within a cluster all pairs are compared exactly, tile by
-tile: it is cut into blocks, and every pair of blocks is one task's work.  Equal sets count
-as one document throughout.
+pairs share a key every time.  A cluster is cut into blocks, and a pair of blocks is
+compared exactly as one task's work.  The first block meets all others; after that only
+documents that aren't linked to the cluster's largest component yet meet the rest, so a
+crowd of near copies costs in proportion to its size.  Equal sets count as one document
+throughout.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlane.llm.components import components
-from ledgerlane.llm.scratch import small_side, stored
+from ledgerlane.llm.scratch import BROADCAST_ROWS, small_side, stored
 from ledgerlane.llm.words import mix, shingle_set
 
 BAND = 1.25
@@ -189,6 +191,29 @@ def _clusters(documents: DataFrame, words: int, percent: int, seed: int) -> Data
     return stored(named.select(F.xxhash64("component", F.lit(seed)).alias("part"), "band", "node"), "clusters")
 
 
+def _still_apart(unmet: DataFrame, labels: DataFrame) -> DataFrame:
+    """Deal blocks anew so that only documents outside a cluster's largest component meet the others.
+
+    Documents of one component are linked already, so a crowd of near copies ends here.
+    """
+    labelled = unmet.select("part", "band", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = labelled.groupBy("part", "component").agg(F.count("*").alias("n"), F.first("band").alias("band"))
+    largest = groups.groupBy("part").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("linked"), F.sum("n").alias("n"), F.first(_tile_rows(F.col("band"))).alias("rows")
+    )
+    cut = largest.where("n > linked").select(
+        "part", "main", F.ceil((F.col("n") - F.col("linked")) / F.col("rows")).cast("int").alias("apart"), F.ceil(F.col("linked") / F.col("rows")).cast("int").alias("joined")
+    )
+    outside, place = F.col("component") != F.col("main"), F.xxhash64("node")
+    dealt = labelled.join(cut, "part").select(
+        "part",
+        "node",
+        F.when(outside, F.pmod(place, "apart")).otherwise(F.col("apart") + F.pmod(place, "joined")).cast("int").alias("block"),
+        F.when(outside, F.col("apart") + F.col("joined") - 1).otherwise(F.col("apart") - 1).alias("last"),
+    )
+    return stored(dealt, "cluster-blocks")
+
+
 def similar_documents(rows: DataFrame, key: str, text: str, *, words: int = 5, percent: int = 80) -> DataFrame:
     """Return `key`, `n_shingles` and `component` of every document.
 
@@ -229,19 +254,14 @@ def similar_documents(rows: DataFrame, key: str, text: str, *, words: int = 5, p
         if after > 0.7 * before:
             break
     blocks = members.groupBy("part").agg(F.ceil(F.count("*") / F.first(_tile_rows(F.col("band")))).cast("int").alias("blocks"))
-    dealt = members.join(blocks, "part").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    dealt = stored(dealt, "cluster-blocks")
-
-    def shingles(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            yield pd.DataFrame({"node": part["node"], "shingles": [shingle_set(t, words).view(np.int64) for t in part["text"]]})
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = members.join(blocks, "part").withColumn("block", block)
+    # The first block meets all, the others only the first one.
+    dealt = stored(dealt.withColumn("last", F.when(F.col("block") == 0, F.col("blocks") - 1).otherwise(0)), "cluster-blocks")
 
-    sets = documents.join(small_side(stored(dealt.select("node").distinct(), "clustered")), "node").mapInPandas(shingles, "node long, shingles array<long>")
-    tiles = (
-        sets.join(dealt, "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("part", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "shingles")
-    )
+    @F.pandas_udf("array<long>")
+    def shingles(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_set(t, words).view(np.int64) for t in texts], dtype=object)
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         """A tree of links that joins whatever the tile's similar pairs join."""
@@ -261,7 +281,22 @@ def similar_documents(rows: DataFrame, key: str, text: str, *, words: int = 5, p
                 links.append((node[a], node[b]))
         return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
-    links = stored(tiles.groupBy("part", "i", "j").applyInPandas(compare, "a long, b long"), "similar-pairs")
+    def links_within(dealt: DataFrame) -> DataFrame:
+        """Links of documents whose `block` of a `part` meets the blocks from 0 to `last`."""
+        places = dealt.groupBy("node").agg(F.collect_list(F.struct("part", "block", "last")).alias("places"))
+        placed = documents.join(small_side(stored(places, "clustered"), BROADCAST_ROWS // 4), "node")
+        sets = placed.select("node", "places", shingles("text").alias("shingles"))
+        tiles = (
+            sets.select("node", "shingles", F.inline("places"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
+            .select("part", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "shingles")
+        )
+        return stored(tiles.groupBy("part", "i", "j").applyInPandas(compare, "a long, b long"), "similar-pairs")
+
+    links = links_within(dealt)
+    unmet = dealt.where("block > 0")
+    if unmet.limit(1).count():
+        links = links.union(links_within(_still_apart(unmet, components(links, "a", "b"))))
     found = components(links.union(copies), "a", "b").withColumnRenamed("component", "found")
     return sized.join(found, "node", "left").select(
         F.col("node").alias(key), "n_shingles", F.coalesce("found", "node").alias("component")

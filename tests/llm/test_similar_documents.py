@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from ledgerlane.llm import shingle_join
 from ledgerlane.llm.shingle_join import similar_documents
 
 
@@ -31,8 +32,10 @@ def brute_force(texts, words, percent):
     return {k: (len(sets[k]), top(k)) for k in keys}
 
 
-@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80)])
-def test_groups_equal_all_pairs(spark, words, percent):
+@pytest.mark.parametrize(("words", "percent", "tile_rows"), [(4, 85, 256), (5, 80, 8)])
+def test_groups_equal_all_pairs(spark, monkeypatch, words, percent, tile_rows):
+    # Small tiles cut the crowds into many blocks.
+    monkeypatch.setattr(shingle_join, "TILE_ROWS", tile_rows)
     random.seed(words)
     vocabulary = [f"w{i}" for i in range(400)]
     texts = {1: None, 2: "", 3: " \t ", 4: "One", 5: "one", 6: "one two", 7: "É é"}
