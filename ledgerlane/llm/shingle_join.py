@@ -26,6 +26,7 @@ throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,7 @@ WIDE = 2
 TILE_SHINGLES = 1_500_000
 TILE_ROWS = 256
 FLUSH_KEYS = 2_000_000
+BAND_BITS = 127
 
 
 def _band_top(band: int) -> int:
@@ -55,13 +57,26 @@ def _band_of(size: int) -> int:
     return band
 
 
-def _combine(*parts) -> np.ndarray:
-    total = np.full(1, 0x2545F4914F6CDD1D, np.uint64)
+def _extend(total: np.ndarray, *parts) -> np.ndarray:
     for part in parts:
         total = mix((total * np.uint64(0x9E3779B97F4A7C15)) ^ np.asarray(part).astype(np.uint64))
     return total
 
 
+def _combine(*parts) -> np.ndarray:
+    return _extend(np.full(1, 0x2545F4914F6CDD1D, np.uint64), *parts)
+
+
+@lru_cache(maxsize=128)
+def _segment_hashes(seed: int, band: int, segments: int) -> np.ndarray:
+    return _combine(seed, band, np.arange(segments))
+
+
+@lru_cache(maxsize=128)
+def _place_hash(seed: int) -> np.ndarray:
+    return _combine(seed)
+
+
 def band_keys(shingles: np.ndarray, band: int, percent: int, seed: int = 0) -> np.ndarray:
     """The keys that a set files for a band; two sets of the similarity or more share one."""
     differ = (100 - percent) * 2 * _band_top(band) // (100 + percent)
@@ -70,26 +85,27 @@ def band_keys(shingles: np.ndarray, band: int, percent: int, seed: int = 0) -> n
     slots = differ + 1 + spare
     wide = min(WIDE, slots // 4)
     segments = slots - wide
-    place = (mix(shingles ^ _combine(seed)) % np.uint64(slots)).astype(np.int64)
+    place = ((mix(shingles ^ _place_hash(seed)) >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)).astype(np.int64)
     place[place >= segments] -= segments
-    order = np.argsort(place, kind="stable")
+    # Short numbers sort in linear time.
+    order = np.argsort(place.astype(np.uint16) if segments <= 1 << 16 else place, kind="stable")
     ordered = mix(shingles[order])
     count = np.bincount(place, minlength=segments)
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(ordered)])
     ends = np.cumsum(count)
     total = running[ends] - running[ends - count]
-    number = np.arange(segments)
+    hashes = _segment_hashes(seed, band, segments)
     full = count > 0
-    keys = [_combine(seed, band, number[full], total[full])]
+    keys = [_extend(hashes[full], total[full])]
     for k in range(wide):
         if count[k] > 1:
-            keys.append(_combine(seed, band, k, total[k] - ordered[ends[k] - count[k] : ends[k]]))
+            keys.append(_extend(hashes[k : k + 1], total[k] - ordered[ends[k] - count[k] : ends[k]]))
     # A wide segment finds all partners only if it holds two shingles.
     if (~full[wide:]).sum() + 2 * (count[:wide] < 2).sum() > spare:
         empty = ~full
         empty[:wide] |= count[:wide] == 1
-        keys.append(_combine(seed, band, number[empty], 0, 1))
-    return np.unique(np.concatenate(keys))
+        keys.append(_extend(hashes[empty], 0, 1))
+    return np.concatenate(keys)
 
 
 def _bands(size: int, percent: int) -> range:
@@ -133,21 +149,24 @@ def _clusters(documents: DataFrame, words: int, percent: int, seed: int) -> Data
     very many documents share sends few rows to its task.
     """
 
+    def marked(key: np.ndarray, band: np.ndarray) -> np.ndarray:
+        """Keys whose last bits tell the band, which saves a column in the largest shuffle."""
+        return (key & ~np.uint64(BAND_BITS)) | band.astype(np.uint64)
+
     def flush(found: list[tuple[np.ndarray, int, int]]) -> pd.DataFrame:
-        key = np.concatenate([x[0] for x in found])
         lengths = [len(x[0]) for x in found]
         band, node = np.repeat([x[1] for x in found], lengths), np.repeat([x[2] for x in found], lengths)
+        key = marked(np.concatenate([x[0] for x in found]), band)
         order = np.argsort(key, kind="stable")
         key, band, node = key[order], band[order], node[order]
         first = np.concatenate([[True], key[1:] != key[:-1]])
         head = node[np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))]
         ties = np.unique(np.stack([band[~first], head[~first], node[~first]], 1), axis=0)
         ties = ties[ties[:, 1] != ties[:, 2]]
-        tie = _combine(seed, ties[:, 0], ties[:, 1], ties[:, 2], 7)
+        tie = marked(_combine(seed, ties[:, 0], ties[:, 1], ties[:, 2], 7), ties[:, 0])
         return pd.DataFrame(
             {
                 "key": np.concatenate([key[first], tie, tie]).view(np.int64),
-                "band": np.concatenate([band[first], ties[:, 0], ties[:, 0]]),
                 "node": np.concatenate([node[first], ties[:, 1], ties[:, 2]]),
             }
         )
@@ -176,11 +195,11 @@ def _clusters(documents: DataFrame, words: int, percent: int, seed: int) -> Data
             if last is not None:
                 rows = pd.concat([last, rows])
             last = rows.iloc[-1:]
-            key, node, band = rows["key"].to_numpy(), rows["node"].to_numpy(), rows["band"].to_numpy()
+            key, node = rows["key"].to_numpy(), rows["node"].to_numpy()
             same = (key[1:] == key[:-1]) & (node[1:] != node[:-1])
-            yield pd.DataFrame({"band": band[1:][same], "a": node[:-1][same], "b": node[1:][same]}).drop_duplicates()
+            yield pd.DataFrame({"band": key[1:][same] & BAND_BITS, "a": node[:-1][same], "b": node[1:][same]}).drop_duplicates()
 
-    filed = documents.mapInPandas(file, "key long, band int, node long")
+    filed = documents.mapInPandas(file, "key long, node long")
     sorted_keys = filed.repartition("key").sortWithinPartitions("key", "node")
     met = stored(sorted_keys.mapInPandas(link, "band int, a long, b long").distinct(), "shared-keys")
     # A document is a place of its own in each band, numbered by a hash.
