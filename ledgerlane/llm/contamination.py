@@ -3,9 +3,9 @@
 A text becomes a template: numbers, units after a number and names within a
 sentence turn into typed slots, other words are lower-cased.  Template windows of
 documents are joined by hash with those of the benchmark.  Where they meet, the
-whole question is compared at that alignment, and what fills its slots must be
-consistent: one value of the question stands for one value of the document
-throughout, and the other way round.
+whole question is compared at that alignment alone, first word by word, then also
+with words put in or left out.  What fills its slots must be consistent: one value of
+the question stands for one value of the document throughout, and the other way round.
 """
 
 from __future__ import annotations
@@ -60,6 +60,43 @@ def _values(words: Column, fillings: str) -> Column:
     return F.map_from_arrays(keys, filled)
 
 
+def _part(start: Column, length: Column) -> Column:
+    """Up to `length` of the document's words from position `start`, which may lie before its first."""
+    first = F.greatest(start, F.lit(0))
+    return F.slice("words", first + 1, F.greatest(start + length - first, F.lit(0)))
+
+
+def _bent() -> Column:
+    """Positions of the question's words in the document, null where missing, on the best way through the shifts within `slack`.
+
+    Each match counts one and each change of the shift costs one, so words put in or
+    left out are followed, but single words that happen to stand nearby are not.
+    """
+    slack = F.col("slack")
+    start = F.transform(
+        F.sequence(-slack, slack),
+        lambda o: F.struct(F.lit(0).alias("score"), (-F.abs(o)).alias("near"), F.array().cast("array<int>").alias("places")),
+    )
+
+    def step(ways: Column, i: Column) -> Column:
+        def extend(best: Column) -> Column:
+            def one(way: Column, k: Column) -> Column:
+                at = i + F.col("shift") + k - slack
+                same = F.coalesce(F.get("words", at) == F.get("asked", i), F.lit(False))
+                stays = way["score"] >= best["score"] - 1
+                return F.struct(
+                    (F.greatest(way["score"], best["score"] - 1) + same.cast("int")).alias("score"),
+                    way["near"].alias("near"),
+                    F.concat(F.when(stays, way["places"]).otherwise(best["places"]), F.array(F.when(same, at))).alias("places"),
+                )
+
+            return F.transform(ways, one)
+
+        return let(F.array_max(ways), extend)
+
+    return F.aggregate(F.sequence(F.lit(0), F.size("asked") - 1), start, step, lambda ways: F.array_max(ways)["places"])
+
+
 def find_leaks(
     rows: DataFrame,
     key: str,
@@ -82,7 +119,10 @@ def find_leaks(
     asked = questions.where(F.col(question_key).isNotNull()).select(
         F.col(question_key).alias("question"), _template(F.col(question_text)).alias("asked"), F.array(*_fillings(F.col(question_text))).alias("asked_fill")
     ).where(F.size("asked") >= window + stride - 1).dropDuplicates(["question", "asked"])
-    asked = stored(asked.withColumn("asked_values", _values(F.col("asked"), "asked_fill")).drop("asked_fill"), "questions")
+    # How many words may differ; the small term keeps a whole product whole.
+    slack = F.size("asked") - F.ceil(F.size("asked") * share - 1e-9).cast("int")
+    asked = asked.withColumns({"asked_values": _values(F.col("asked"), "asked_fill"), "slack": slack}).drop("asked_fill")
+    asked = stored(asked, "questions")
     sought = asked.select("question", F.explode(_windows(F.col("asked"), window, 1)).alias("w")).select(
         "question", F.col("w.hash").alias("hash"), F.col("w.at").alias("asked_at")
     )
@@ -90,34 +130,33 @@ def find_leaks(
     documents = rows.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
     there = documents.select("key", F.explode(_windows(_template(F.col("text")), window, stride)).alias("w")).select("key", "w.hash", "w.at")
     met = there.join(sought, "hash").groupBy("key", "question").agg(F.collect_set(F.col("at") - F.col("asked_at")).alias("shifts"))
+    met = met.groupBy("key").agg(F.collect_list(F.struct("question", "shifts")).alias("met"))
     met = stored(met, "leak-candidates")
     near = (
         documents.join(small_side(met), "key")
-        .select("key", "question", "shifts", _template(F.col("text")).alias("words"), F.array(*_fillings(F.col("text"))).alias("fill"))
+        .select("key", "met", _template(F.col("text")).alias("words"), F.array(*_fillings(F.col("text"))).alias("fill"))
         .withColumn("values", _values(F.col("words"), "fill"))
-        .join(asked, "question")
-    )
-    same = F.flatten(
-        F.transform(
-            "shifts",
-            lambda d: F.filter(
-                F.transform("asked", lambda x, i: F.struct(i.alias("i"), (i + d).alias("j"), (F.get("words", i + d) == x).alias("same"))),
-                lambda p: p["same"],
-            ),
-        )
+        .select("key", "words", "values", F.explode("met").alias("m"))
+        .select("key", "words", "values", "m.question", F.explode("m.shifts").alias("shift"))
+        .join(small_side(asked), "question")
     )
-    slots = F.filter(
-        F.transform("same", lambda p: F.struct(F.col("asked_values")[p["i"]].alias("asked"), F.col("values")[p["j"]].alias("found"))),
-        lambda p: p["asked"].isNotNull() & p["found"].isNotNull(),
+    # Words of the question that the document has anywhere near; a quick bound on what an alignment can cover.
+    around = F.size(F.filter("asked", lambda x, i: F.array_contains(_part(i + F.col("shift") - F.col("slack"), 2 * F.col("slack") + 1), x)))
+    near = near.where(around >= F.size("asked") - F.col("slack"))
+    straight = F.transform("asked", lambda x, i: F.when(F.get("words", i + F.col("shift")) == x, i + F.col("shift")))
+    found = near.withColumn("places", F.explode(F.array(straight, _bent()))).withColumn(
+        "slots",
+        F.filter(
+            F.transform("places", lambda j, i: F.struct(F.col("asked_values")[i].alias("asked"), F.col("values")[j].alias("found"))),
+            lambda p: p["asked"].isNotNull() & p["found"].isNotNull(),
+        ),
     )
     distinct = F.size(F.array_distinct("slots"))
     consistent = (distinct == F.size(F.array_distinct("slots.asked"))) & (distinct == F.size(F.array_distinct("slots.found")))
     return (
-        near.withColumn("same", same)
-        .withColumn("slots", slots)
-        .withColumn("covered", F.size(F.array_distinct("same.i")) / F.size("asked"))
-        .where((F.col("covered") >= share) & consistent)
+        found.withColumn("matched", F.size(F.array_distinct(F.array_compact("places"))))
+        .where((F.col("matched") >= F.size("asked") - F.col("slack")) & consistent)
         .groupBy("key", "question")
-        .agg(F.max("covered").alias("covered"), F.max(~F.exists("slots", lambda p: p["asked"] != p["found"])).alias("verbatim"))
+        .agg(F.max(F.col("matched") / F.size("asked")).alias("covered"), F.max(~F.exists("slots", lambda p: p["asked"] != p["found"])).alias("verbatim"))
         .select(F.col("key").alias(key), F.col("question").alias(question_key), "covered", "verbatim")
     )

@@ -46,6 +46,21 @@ def test_leaks_with_other_values_need_consistent_slots(spark):
     assert find_leaks(frame.limit(0), "id", "text", questions, "item", "text").count() == 0
 
 
+def test_leaks_are_judged_at_each_alignment(spark):
+    # Made-up questions: one repeats a phrase, the other stands next to a variant of itself.
+    train = "a train travels 60 km in 2 hours and then 60 km in 3 hours what is the average speed"
+    farmer = "yesterday the farmer sold 12 apples and 30 pears at the old market, how many pieces of fruit were sold"
+    variant = farmer.replace("12", "30").replace("30 pears", "7 pears")
+    longer = farmer.replace("old market", "old and very busy market")
+    texts = [(i, "well " * i + train) for i in range(3)] + [(3, f"{farmer}. {variant}"), (4, longer), (5, farmer.replace("how many pieces of", ""))]
+    texts += [(6, train.replace("then 60 km in 3", "then 50 km in 3")), (7, train.replace("60", "80").replace("2", "5"))]
+    questions = spark.createDataFrame([(1, train), (2, farmer)], "item long, text string")
+    found = find_leaks(spark.createDataFrame(texts, "id long, text string"), "id", "text", questions, "item", "text")
+    assert {r.id: (r.item, r.verbatim) for r in found.collect()} == {
+        0: (1, True), 1: (1, True), 2: (1, True), 3: (2, True), 4: (2, True), 5: (2, True), 7: (1, False)
+    }
+
+
 def test_language_follows_the_text_and_else_the_host(spark):
     texts = {"en": "the cat sat on the mat and went there", "de": "der Hund und die Katze gingen über die Straße"}
     rows = [(i, texts["de" if i % 2 else "en"], "de" if i % 2 else "en-GB", "b" if i % 2 else "a") for i in range(200)]
