@@ -6,6 +6,9 @@ documents are joined by hash with those of the benchmark.  Where they meet, the
 whole question is compared at that alignment alone, first word by word, then also
 with words put in or left out.  What fills its slots must be consistent: one value of
 the question stands for one value of the document throughout, and the other way round.
+
+A question is cut into one window more than words of it may differ, so at least one
+window is intact in every copy, and documents are searched from every word on.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ UNIT = (
     r"|seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|cents?|euros?|percent|degrees?)\b"
 )
 SLOTS = (("#name", NAME), ("#number", NUMBER), ("#unit", UNIT))
+SHORT = 7
+LONGEST_WINDOW = 4
 
 
 def _template(text: Column) -> Column:
@@ -41,14 +46,13 @@ def _fillings(text: Column) -> list[Column]:
     return values
 
 
-def _windows(words: Column, window: int, stride: int) -> Column:
-    """Hash and position of every `stride`-th window; none for shorter texts."""
+def _windows(words: Column, lengths: list[int]) -> Column:
+    """Hashes of the windows of each length from every word on, one length after the other; the last windows are cut short."""
 
-    def windows(words: Column) -> Column:
-        starts = F.when(F.size(words) >= window, F.sequence(F.lit(0), F.size(words) - window, F.lit(stride)))
-        return F.transform(starts, lambda i: F.struct(F.xxhash64(F.slice(words, i + 1, window)).alias("hash"), i.alias("at")))
+    def of_length(words: Column, length: int) -> Column:
+        return F.transform(words, lambda x, i: F.xxhash64(F.slice(words, i + 1, length)))
 
-    return let(words, windows)
+    return let(words, lambda words: F.concat(*[of_length(words, n) for n in lengths]))
 
 
 def _values(words: Column, fillings: str) -> Column:
@@ -105,31 +109,33 @@ def find_leaks(
     question_key: str,
     question_text: str,
     *,
-    window: int = 5,
-    stride: int = 3,
     share: float = 0.8,
 ) -> DataFrame:
     """Return `key`, `question_key`, `covered` (share of the question's words found) and `verbatim`, a row for each leak.
 
-    Every run of `window + stride - 1` template words that a document shares with a
-    question leads to a comparison; shorter questions aren't looked for, as so few
-    words occur by chance.  A leak covers at least `share` of the question and fills
-    its slots consistently.  Null and empty texts on either side match nothing.
+    A leak covers at least `share` of the question and fills its slots consistently;
+    the other words may be changed, left out or have new ones among them.  Questions of
+    fewer than `SHORT` words must be there whole and with their own values, as their
+    templates occur by chance.  Null and empty texts on either side match nothing.
     """
     asked = questions.where(F.col(question_key).isNotNull()).select(
         F.col(question_key).alias("question"), _template(F.col(question_text)).alias("asked"), F.array(*_fillings(F.col(question_text))).alias("asked_fill")
-    ).where(F.size("asked") >= window + stride - 1).dropDuplicates(["question", "asked"])
+    ).where(F.size("asked") > 0).dropDuplicates(["question", "asked"])
     # How many words may differ; the small term keeps a whole product whole.
-    slack = F.size("asked") - F.ceil(F.size("asked") * share - 1e-9).cast("int")
+    slack = F.when(F.size("asked") < SHORT, 0).otherwise(F.size("asked") - F.ceil(F.size("asked") * share - 1e-9).cast("int"))
     asked = asked.withColumns({"asked_values": _values(F.col("asked"), "asked_fill"), "slack": slack}).drop("asked_fill")
+    asked = asked.withColumn("window", F.least(F.lit(LONGEST_WINDOW), F.floor(F.size("asked") / (F.col("slack") + 1))).cast("int"))
     asked = stored(asked, "questions")
-    sought = asked.select("question", F.explode(_windows(F.col("asked"), window, 1)).alias("w")).select(
-        "question", F.col("w.hash").alias("hash"), F.col("w.at").alias("asked_at")
+    lengths = sorted(r.window for r in asked.select("window").distinct().collect()) or [LONGEST_WINDOW]
+    starts = F.transform(F.sequence(F.lit(0), F.col("slack")), lambda k: k * F.col("window"))
+    sought = asked.select("question", "asked", "window", F.explode(starts).alias("asked_at")).select(
+        "question", "asked_at", F.xxhash64(F.slice("asked", F.col("asked_at") + 1, F.col("window"))).alias("hash")
     )
     sought = stored(sought, "question-windows")
     documents = rows.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    there = documents.select("key", F.explode(_windows(_template(F.col("text")), window, stride)).alias("w")).select("key", "w.hash", "w.at")
-    met = there.join(sought, "hash").groupBy("key", "question").agg(F.collect_set(F.col("at") - F.col("asked_at")).alias("shifts"))
+    there = documents.select("key", _windows(_template(F.col("text")), lengths).alias("hashes"))
+    there = there.withColumn("words", (F.size("hashes") / len(lengths)).cast("int")).select("key", "words", F.posexplode("hashes").alias("at", "hash"))
+    met = there.join(sought, "hash").groupBy("key", "question").agg(F.collect_set(F.col("at") % F.col("words") - F.col("asked_at")).alias("shifts"))
     met = met.groupBy("key").agg(F.collect_list(F.struct("question", "shifts")).alias("met"))
     met = stored(met, "leak-candidates")
     near = (
@@ -154,9 +160,9 @@ def find_leaks(
     distinct = F.size(F.array_distinct("slots"))
     consistent = (distinct == F.size(F.array_distinct("slots.asked"))) & (distinct == F.size(F.array_distinct("slots.found")))
     return (
-        found.withColumn("matched", F.size(F.array_distinct(F.array_compact("places"))))
-        .where((F.col("matched") >= F.size("asked") - F.col("slack")) & consistent)
+        found.withColumns({"matched": F.size(F.array_distinct(F.array_compact("places"))), "own": ~F.exists("slots", lambda p: p["asked"] != p["found"])})
+        .where((F.col("matched") >= F.size("asked") - F.col("slack")) & consistent & (F.col("own") | (F.size("asked") >= SHORT)))
         .groupBy("key", "question")
-        .agg(F.max(F.col("matched") / F.size("asked")).alias("covered"), F.max(~F.exists("slots", lambda p: p["asked"] != p["found"])).alias("verbatim"))
+        .agg(F.max(F.col("matched") / F.size("asked")).alias("covered"), F.max("own").alias("verbatim"))
         .select(F.col("key").alias(key), F.col("question").alias(question_key), "covered", "verbatim")
     )

@@ -61,6 +61,28 @@ def test_leaks_are_judged_at_each_alignment(spark):
     }
 
 
+def test_leaks_are_found_at_any_offset_with_words_changed(spark):
+    # Made-up questions of 10, 23, 5 and 4 words.
+    ten = "which old river runs past seven towns before the sea"
+    many = "if every gardener plants one tree each spring and nobody cuts any down when will this empty field become a forest again my friend"
+    texts = {}
+    for i in range(3):
+        words = ten.split()
+        words[4] = "by"
+        texts[i] = (10, "so " * i + " ".join(words))
+        words = many.split()
+        for at in (5, 11, 17):
+            words[at] = "thing"
+        texts[10 + i] = (23, "so " * i + " ".join(words))
+        texts[20 + i] = (5, "so " * i + "why is the sky blue")
+        texts[30 + i] = (4, "so " * i + "add 12 to 30 and go on")
+    others = [(90, "why is the sea blue"), (91, "add 13 to 30"), (92, "why is the sky")]
+    frame = spark.createDataFrame([(k, t) for k, (_, t) in texts.items()] + others, "id long, text string")
+    questions = spark.createDataFrame([(10, ten), (23, many), (5, "Why is the sky blue?"), (4, "add 12 to 30")], "item long, text string")
+    found = {r.id: r.item for r in find_leaks(frame, "id", "text", questions, "item", "text").collect()}
+    assert found == {k: item for k, (item, _) in texts.items()}
+
+
 def test_language_follows_the_text_and_else_the_host(spark):
     texts = {"en": "the cat sat on the mat and went there", "de": "der Hund und die Katze gingen über die Straße"}
     rows = [(i, texts["de" if i % 2 else "en"], "de" if i % 2 else "en-GB", "b" if i % 2 else "a") for i in range(200)]
