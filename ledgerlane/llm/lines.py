@@ -3,7 +3,8 @@
 Every run of three consecutive lines is a window.  A window that occurs more than
 once keeps its first occurrence (smallest key, then position); the lines of its
 later occurrences are covered, overlapping covers merge, and covered lines go.
-Lines of a first occurrence always stay, so no repeated passage is lost altogether.
+An occurrence that overlaps the first one covers only what lies outside it.  So each
+line that goes has an equal at an earlier place, and the earliest of them stays.
 """
 
 from __future__ import annotations
@@ -53,12 +54,9 @@ def repeated_lines(rows: DataFrame, key: str, text: str) -> DataFrame:
         .where("n > 1")
         .drop("n")
     )
-    found = windows.join(repeated, ["a", "b"]).select("key", "at", (F.struct("key", "at") == F.col("first")).alias("keeps"))
-    covered = found.groupBy("key").agg(
-        F.flatten(F.collect_list(F.when(~F.col("keeps"), F.col("at")))).alias("later"),
-        F.flatten(F.collect_list(F.when(F.col("keeps"), F.col("at")))).alias("first"),
-    )
-    return covered.select(F.col("key").alias(key), F.array_except("later", "first").alias("lines")).where(F.size("lines") > 0)
+    outside = F.when(F.col("key") == F.col("first.key"), F.array_except("at", "first.at")).otherwise(F.col("at"))
+    found = windows.join(repeated, ["a", "b"]).select("key", outside.alias("at")).where(F.size("at") > 0)
+    return found.groupBy(F.col("key").alias(key)).agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("lines"))
 
 
 def remove_repeated_lines(rows: DataFrame, key: str, text: str, removed: str = "removed_lines") -> DataFrame:

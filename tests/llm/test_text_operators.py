@@ -34,6 +34,13 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert found == {1: ("a\nb\nc\nd", 0), 2: ("x\n\ny", 3), 3: ("b\nc", 0), 4: ("z\nz\nz", 2), 5: (None, 0), 6: ("", 0), 7: ("", 4)}
 
 
+def test_repeated_lines_go_also_when_a_later_document_repeats_their_surroundings(spark):
+    rows = [(1, "a\nb\nc\nd"), (2, "x\ny\na\nb\nc\nd\nv\nw"), (3, "x\ny\na\nb\nc\nd\nv\nw")]
+    frame = spark.createDataFrame(rows, "id long, text string")
+    found = {r.id: r.text for r in remove_repeated_lines(frame, "id", "text").collect()}
+    assert found == {1: "a\nb\nc\nd", 2: "x\ny\nv\nw", 3: ""}
+
+
 def test_leaks_with_other_values_need_consistent_slots(spark):
     ask = "yesterday the farmer Tom sold 12 apples and 30 pears, then Tom gave 12 apples back to the old market keeper"
     changed = ask.replace("Tom", "Ann").replace("12", "7").replace("30", "41")
