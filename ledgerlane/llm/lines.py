@@ -1,6 +1,7 @@
-"""Remove passages of three or more lines that an earlier document already has.
+"""Remove passages that an earlier document already has: three or more lines, or fewer that hold 50 words.
 
-Every run of three consecutive lines is a window.  A window that occurs more than
+Every run of three consecutive lines is a window, and so is one line or a run of two
+with at least `LONG` words.  A window that occurs more than
 once keeps its first occurrence (smallest key, then position); the lines of its
 later occurrences are covered, overlapping covers merge, and covered lines go.
 An occurrence that overlaps the first one covers only what lies outside it.  So each
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlane.llm.binding import let
 from ledgerlane.llm.scratch import stored
 
-WINDOW = 3
+LONG = 50
 
 
 def _lines(text: Column) -> Column:
@@ -24,27 +25,34 @@ def _lines(text: Column) -> Column:
 
 def _windows(text: Column) -> Column:
     """Hashes and line numbers of each window; blank lines are passed over."""
-    hashed = F.transform(_lines(text), lambda x, i: F.when(F.trim(x) != "", F.struct(i.alias("at"), F.xxhash64(F.trim(x)).alias("hash"))))
+
+    def hashed(x: Column, i: Column) -> Column:
+        line = F.trim(x)
+        return F.struct(
+            i.alias("at"), F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(LONG), line).alias("other"), F.regexp_count(line, F.lit(r"\S+")).alias("words")
+        )
+
+    def window(*lines: Column) -> Column:
+        return F.struct(
+            F.xxhash64(*[x["hash"] for x in lines]).alias("a"), F.xxhash64(*[x["other"] for x in lines]).alias("b"), F.array(*[x["at"] for x in lines]).alias("at")
+        )
 
     def windows(full: Column) -> Column:
-        def window(x: Column, i: Column) -> Column:
+        def starting(x: Column, i: Column) -> Column:
             y, z = F.get(full, i + 1), F.get(full, i + 2)
-            return F.struct(
-                F.xxhash64(x["hash"], y["hash"], z["hash"]).alias("a"),
-                F.xxhash64(z["hash"], x["hash"], y["hash"]).alias("b"),
-                F.array(x["at"], y["at"], z["at"]).alias("at"),
-            )
+            # Two lines that are long each by themselves need no window together.
+            pair = (x["words"] + y["words"] >= LONG) & (F.least(x["words"], y["words"]) < LONG)
+            return F.array(F.when(x["words"] >= LONG, window(x)), F.when(pair, window(x, y)), F.when(z.isNotNull(), window(x, y, z)))
 
-        return F.transform(F.slice(full, 1, F.greatest(F.size(full) - WINDOW + 1, F.lit(0))), window)
+        return F.array_compact(F.flatten(F.transform(full, starting)))
 
-    return let(F.filter(hashed, lambda x: x.isNotNull()), windows)
+    return let(F.filter(F.transform(_lines(text), hashed), lambda x: x["words"] > 0), windows)
 
 
 def repeated_lines(rows: DataFrame, key: str, text: str) -> DataFrame:
     """Return `key` and `lines`, the numbers (from 0) of the lines to remove, for documents that have any.
 
-    Null and empty texts, and texts of fewer than three lines that aren't blank, have
-    none.  Rows that share a key count as one document.
+    Null and empty texts have none, nor have those of fewer than three lines and `LONG` words.  Rows that share a key count as one document.
     """
     split = rows.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.explode(_windows(F.col(text))).alias("w"))
     windows = stored(split.select("key", "w.a", "w.b", "w.at"), "line-windows")

@@ -11,6 +11,7 @@ from ledgerlane.llm.language import identify_language
 from ledgerlane.llm.lines import remove_repeated_lines
 from ledgerlane.llm.neighbours import nearest
 from ledgerlane.llm.quality import FactorisationMachine, fit_quality
+from ledgerlane.llm.queries import mixture_shards
 from ledgerlane.llm.sharding import assign_shards
 from ledgerlane.llm.url_lists import judge_captures, validity
 
@@ -27,6 +28,14 @@ def test_shards_hold_the_mixture(spark):
     assert assign_shards(frame.limit(0), "id", "source", 7).count() == 0
 
 
+def test_shards_hold_rows_without_a_key_or_with_a_shared_one(spark, tmp_path):
+    rows = [(None if i % 10 == 0 else i // 2, f"s{i % 3}", "x" * i) for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = mixture_shards(spark, str(tmp_path)).collect()
+    assert sorted(r.size for r in found) == [i + 16 for i in range(200)]
+    assert {(r.shard, r.slot) for r in found} == {(shard, slot) for shard in range(40) for slot in range(5)}
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\nb\nc\n\nd\ny"), (3, "b\nc"), (4, "z\nz\nz\nz\nz"), (5, None), (6, ""), (7, "a\nb\nc\nd")]
     frame = spark.createDataFrame([(k, t, 0) for k, t in rows], "id long, text string, removed_lines int")
@@ -41,6 +50,14 @@ def test_repeated_lines_go_also_when_a_later_document_repeats_their_surroundings
     assert found == {1: "a\nb\nc\nd", 2: "x\ny\nv\nw", 3: ""}
 
 
+def test_long_passages_on_one_or_two_lines_go(spark):
+    long, half = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(25))
+    rows = [(1, long), (2, f"x\n{long}\ny"), (3, f"{half}\n\n{half} end"), (4, f"x\n{half}\n{half} end\ny"), (5, half), (6, f"{long}\nq"), (7, f"{long}\nq")]
+    frame = spark.createDataFrame(rows, "id long, text string")
+    found = {r.id: r.text for r in remove_repeated_lines(frame, "id", "text").collect()}
+    assert found == {1: long, 2: "x\ny", 3: rows[2][1], 4: "x\ny", 5: half, 6: "q", 7: ""}
+
+
 def test_leaks_with_other_values_need_consistent_slots(spark):
     ask = "yesterday the farmer Tom sold 12 apples and 30 pears, then Tom gave 12 apples back to the old market keeper"
     changed = ask.replace("Tom", "Ann").replace("12", "7").replace("30", "41")
