@@ -45,9 +45,9 @@ def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents dealt to 40 shards of equal source mixture and row counts."""
     documents = read(spark, data_dir, "documents")
     sizes = documents.select(
-        "doc_id", text_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+        "doc_id", "source", text_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
     )
-    return sizes.join(assign_shards(documents, "doc_id", "source", 40), "doc_id").select(
+    return assign_shards(sizes, "doc_id", "source", 40, carried=("size", "text_crc32")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 

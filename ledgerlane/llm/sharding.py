@@ -30,17 +30,20 @@ def _before(part: Window, order: str) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, key: str, source: str, shards: int, *, seed: int = 17, rows_per_range: int = 20_000
+    rows: DataFrame, key: str, source: str, shards: int, *, carried: tuple[str, ...] = (), seed: int = 17, rows_per_range: int = 20_000
 ) -> DataFrame:
-    """Return `key`, `shard` (from 0) and `slot` (gapless from 0 within the shard) of every row.
+    """Return `key`, the `carried` columns, `shard` (from 0) and `slot` (gapless from 0 within the shard) of every row.
 
-    `key` should identify a row; repeated keys each get a slot of their own.  A null
+    Rows without a key and rows that share one each get a slot of their own; what is to
+    stay with them must be carried, as a join by key would lose or multiply them.  A null
     source is a source like any other.  An empty table gives an empty result.
     """
     total = rows.count()
     ranges = max(LEAST_RANGES, -(-total // rows_per_range))
     shuffled = rows.select(
-        F.col(key).alias("key"), F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("source")
+        F.col(key).alias("key"),
+        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("source"),
+        F.struct(F.lit(0).alias("_"), *carried).alias("carried"),
     ).withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 32))
     shuffled = shuffled.withColumn("span", F.floor(F.col("draw") * ranges / _SPAN))
     counts = shuffled.groupBy("source", "span").agg(F.count("*").alias("n"))
@@ -48,22 +51,22 @@ def assign_shards(
     counts = counts.select(
         "source", "span", _before(source_window, "span").alias("before"), F.sum("n").over(source_window).alias("size")
     )
-    in_span = Window.partitionBy("source", "span").orderBy("draw", "key")
+    in_span = Window.partitionBy("source", "span").orderBy("draw", "key", "carried")
     ranked = shuffled.withColumn("place", F.row_number().over(in_span)).join(counts, ["source", "span"])
     # Each source starts at its own offset, else all one-row sources would fall on one fraction.
     offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source"), 32) / _SPAN
     spread = ranked.select(
-        "key", "source", "draw", ((F.col("before") + F.col("place") - 1 + offset) / F.col("size")).alias("fraction")
+        "key", "source", "draw", "carried", ((F.col("before") + F.col("place") - 1 + offset) / F.col("size")).alias("fraction")
     ).withColumn("cut", F.least(F.floor(F.col("fraction") * ranges), F.lit(ranges - 1)))
     starts = spread.groupBy("cut").agg(F.count("*").alias("n")).select(
         "cut", _before(Window.partitionBy(), "cut").alias("before")
     )
-    in_cut = Window.partitionBy("cut").orderBy("fraction", "source", "draw", "key")
+    in_cut = Window.partitionBy("cut").orderBy("fraction", "source", "draw", "key", "carried")
     position = F.col("before") + F.col("place") - 1
     return (
         spread.withColumn("place", F.row_number().over(in_cut))
         .join(starts, "cut")
-        .select(F.col("key").alias(key), position.cast("long").alias("position"))
+        .select(F.col("key").alias(key), *[F.col("carried")[c].alias(c) for c in carried], position.cast("long").alias("position"))
         .withColumn("shard", F.expr(f"int(position * {shards} div {max(total, 1)})"))
         .withColumn("slot", F.expr(f"position - (shard * {total}L + {shards - 1}) div {shards}"))
         .drop("position")
