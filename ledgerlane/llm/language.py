@@ -9,7 +9,8 @@ Four pieces of evidence meet in Bayes' rule:
   so a small host follows its surroundings and a large one its own documents.
 
 All models come from grouped counts over the whole corpus.  Declared languages serve
-as labels of the text model; languages declared for few documents are left out.
+as labels of the text model.  A language declared for too few documents to learn can't
+be told from the text, so its declaration stands.
 """
 
 from __future__ import annotations
@@ -38,8 +39,8 @@ def _triples(text: str | None) -> Iterator[np.ndarray]:
 
 
 def _normal(language: Column) -> Column:
-    """The main part of a language tag, such as `en` of `en-GB`."""
-    return F.lower(F.regexp_extract(F.trim(language), r"^([A-Za-z]{2,3})(?:[-_].*)?$", 1))
+    """The main part of a language tag, such as `en` of `en-GB`; empty for tags that name no language, such as `und`."""
+    return F.lower(F.regexp_extract(F.trim(language), r"^(?!(?i:und|mul|mis|zxx)\b)([A-Za-z]{2,3})(?:[-_].*)?$", 1))
 
 
 class LanguageModel:
@@ -65,15 +66,16 @@ class LanguageModel:
         return score(text)
 
 
-def fit_language_model(rows: DataFrame, text: str, declared: str, *, least_share: float = 0.005) -> LanguageModel:
+def fit_language_model(rows: DataFrame, text: str, declared: str, *, least_share: float = 0.005, least_documents: int = 20) -> LanguageModel:
     """Count byte triples by declared language over all rows.
 
-    Languages declared for less than `least_share` of the documents that declare one are
-    not learned, which bounds the model's size.
+    A language is learned if `least_documents` declare it, or `least_share` of those that
+    declare one.  Counts are smoothed towards the whole corpus, so a language with little
+    text doesn't draw unusual texts of the others.
     """
     counted = rows.groupBy(_normal(F.col(declared)).alias("language")).count().where("language != ''")
     total = counted.agg(F.sum("count")).first()[0] or 0
-    languages = sorted(r.language for r in counted.where(F.col("count") >= least_share * total).collect())
+    languages = sorted(r.language for r in counted.where(F.col("count") >= min(least_share * total, least_documents)).collect())
     number = {x: i for i, x in enumerate(languages)}
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,8 +89,10 @@ def fit_language_model(rows: DataFrame, text: str, declared: str, *, least_share
 
     labelled = rows.select(_normal(F.col(declared)).alias("language"), F.col(text).alias("text")).where(F.col("language").isin(languages))
     counts = labelled.mapInPandas(count, "language int, bin int, n long").groupBy("language", "bin").agg(F.sum("n").alias("n")).toPandas()
-    table = np.full((BINS, len(languages)), 0.5)
-    table[counts["bin"], counts["language"]] += counts["n"]
+    table = np.zeros((BINS, len(languages)))
+    table[counts["bin"], counts["language"]] = counts["n"]
+    everywhere = table.sum(1, keepdims=True) + 0.5
+    table += BINS / 2 * everywhere / everywhere.sum()
     return LanguageModel(languages, np.log(table / table.sum(0)))
 
 
@@ -114,13 +118,17 @@ def identify_language(
     """Add each row's most probable language and its probability; all rows stay.
 
     Null or empty texts, and those without any letter, have no language and confidence 0.
-    A missing declaration, host or suffix is no evidence.  Without any supported
-    language no row has one.  Equal probabilities go to the first language by name.
+    A missing declaration, host or suffix is no evidence.  A declared language that the
+    model doesn't know is taken as it is, with confidence `trust`.  Equal probabilities go to the first language by name.
     """
     model = model or fit_language_model(rows, text, declared)
     size = len(model.languages)
+    has_letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    said = _normal(F.col(declared))
     if not size:
-        return rows.withColumns({language: F.lit(None).cast("string"), confidence: F.lit(0.0)})
+        known = has_letters & F.coalesce(said != "", F.lit(False))
+        found = rows.withColumns({"_language": F.when(known, said), "_confidence": F.when(known, trust).otherwise(0.0)})
+        return found.select(*[c for c in rows.columns if c not in (language, confidence)], F.col("_language").alias(language), F.col("_confidence").alias(confidence))
     names = F.array(*[F.lit(x) for x in model.languages])
     suffix_of = F.coalesce(F.col(suffix).cast("string"), F.lit("")) if suffix else F.lit("")
     scored = rows.withColumns(
@@ -128,11 +136,12 @@ def identify_language(
             "_text_scores": model.text_scores(F.col(text)),
             "_suffix": suffix_of,
             "_host": F.coalesce(F.col(host).cast("string"), F.lit("")),
-            "_has_letters": F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)),
+            "_has_letters": has_letters,
+            "_unknown": F.coalesce((said != "") & ~said.isin(model.languages), F.lit(False)),
         }
     )
     guess = F.array_position("_text_scores", F.array_max("_text_scores"))
-    votes = scored.where("_has_letters").groupBy("_suffix", "_host").agg(
+    votes = scored.where("_has_letters and not _unknown").groupBy("_suffix", "_host").agg(
         *[F.sum((guess == i + 1).cast("double")).alias(f"n{i}") for i in range(size)]
     )
     votes = stored(votes.select("_suffix", "_host", F.array(*[f"n{i}" for i in range(size)]).alias("host_votes")), "language-votes")
@@ -145,7 +154,6 @@ def identify_language(
         "_suffix", "_host", F.when(F.col("_host") == "", F.col("suffix_shares")).otherwise(_shares("host_votes", F.col("suffix_shares"), weight)).alias("_prior")
     )
     judged = scored.join(stored(hosts, "language-hosts"), ["_suffix", "_host"], "left")
-    said = _normal(F.col(declared))
     right, wrong = math.log(trust), math.log((1 - trust) / max(size - 1, 1))
     support = F.transform(names, lambda x: F.when(~F.array_contains(names, said) | said.isNull(), 0.0).when(x == said, right).otherwise(wrong))
     logs = F.zip_with(F.zip_with("_text_scores", support, lambda a, b: a + b), F.coalesce("_prior", base), lambda a, p: a + F.log(p))
@@ -153,7 +161,7 @@ def identify_language(
     odds = F.aggregate("_log", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("_top")))
     return judged.withColumns(
         {
-            language: F.when(F.col("_has_letters"), F.get(names, F.array_position("_log", F.col("_top")).cast("int") - 1)),
-            confidence: F.when(F.col("_has_letters"), 1 / odds).otherwise(0.0),
+            language: F.when(F.col("_has_letters") & F.col("_unknown"), said).when(F.col("_has_letters"), F.get(names, F.array_position("_log", F.col("_top")).cast("int") - 1)),
+            confidence: F.when(F.col("_has_letters") & F.col("_unknown"), trust).when(F.col("_has_letters"), 1 / odds).otherwise(0.0),
         }
     ).select(*[c for c in rows.columns if c not in (language, confidence)], language, confidence)

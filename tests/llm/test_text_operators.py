@@ -118,6 +118,15 @@ def test_language_follows_the_text_and_else_the_host(spark):
     assert identify_language(frame.limit(0), "text", "lang", "host").count() == 0
 
 
+def test_rarely_declared_languages_are_learned_or_taken_as_declared(spark):
+    texts = {"en": "the cat sat on the mat and went there", "sv": "katten och hunden går över gatan på kvällen", "fi": "kissa istuu matolla ja koira nukkuu"}
+    rows = [(i, texts["en"], "en", "a") for i in range(8000)] + [(9000 + i, texts["sv"], "sv", "a") for i in range(30)]
+    rows += [(9100, texts["sv"], None, "a"), (9101, texts["fi"], "fi", "a"), (9102, texts["en"], "und", "a")]
+    frame = spark.createDataFrame(rows, "id long, text string, lang string, host string")
+    found = {r.id: r.language for r in identify_language(frame, "text", "lang", "host").where("id = 0 or id >= 9000").collect()}
+    assert found == {0: "en", 9100: "sv", 9101: "fi", 9102: "en"} | {9000 + i: "sv" for i in range(30)}
+
+
 def test_pair_sum_equals_all_pairs_and_machine_learns(spark):
     rng = np.random.default_rng(0)
     machine = FactorisationMachine(0.1, rng.normal(size=6), rng.normal(size=(6, 3)))
