@@ -2,7 +2,8 @@
 
 Prefix sums of the turns' tokens lay a conversation on a line cut into cells.  The
 turns inside one cell form a window, and so does a turn that crosses a cell's end,
-so windows are found without walking the conversation.  Each window repeats the
+so windows are found without walking the conversation.  A reply and the turn before it
+are placed as one if both fit.  Each window repeats the
 system turn and the last turns before it, within a limit, as context; only replies
 that no earlier window had are targets of the loss.
 
@@ -36,13 +37,28 @@ def estimated_tokens(text: Column) -> Column:
 
 
 def _placed(turns: DataFrame) -> DataFrame:
-    """Add each turn's first token position; long conversations are summed in blocks of turns."""
+    """Add each turn's first token position and its neighbours' role and tokens; long conversations are summed in blocks of turns."""
+    side, order = F.struct("role", "tokens"), F.struct("turn", "role", "text")
+    whole = Window.partitionBy("conversation").orderBy("block")
     by_block = Window.partitionBy("conversation").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = turns.groupBy("conversation", "block").agg(F.sum("tokens").alias("sum"))
-    blocks = blocks.select("conversation", "block", F.coalesce(F.sum("sum").over(by_block), F.lit(0)).alias("before"))
-    in_block = Window.partitionBy("conversation", "block").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
-    summed = turns.withColumn("start", F.coalesce(F.sum("tokens").over(in_block), F.lit(0)))
-    return summed.join(blocks, ["conversation", "block"]).withColumn("start", F.col("start") + F.col("before")).drop("before", "block", "turn")
+    blocks = turns.groupBy("conversation", "block").agg(
+        F.sum("tokens").alias("sum"), F.min_by(side, order).alias("first"), F.max_by(side, order).alias("last")
+    )
+    blocks = blocks.select(
+        "conversation", "block", F.coalesce(F.sum("sum").over(by_block), F.lit(0)).alias("before"),
+        F.lag("last").over(whole).alias("block_previous"), F.lead("first").over(whole).alias("block_next"),
+    )
+    ordered = Window.partitionBy("conversation", "block").orderBy("turn", "role", "text")
+    summed = turns.withColumns(
+        {
+            "start": F.coalesce(F.sum("tokens").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            "previous": F.lag(side).over(ordered),
+            "next": F.lead(side).over(ordered),
+        }
+    )
+    return summed.join(blocks, ["conversation", "block"]).withColumns(
+        {"start": F.col("start") + F.col("before"), "previous": F.coalesce("previous", "block_previous"), "next": F.coalesce("next", "block_next")}
+    ).drop("before", "block", "turn", "block_previous", "block_next")
 
 
 def format_conversations(
@@ -61,8 +77,8 @@ def format_conversations(
     `repeated` counts the leading turns that an earlier window has; `targets` lists start
     (from 0) and length in characters of the texts under the loss.  Null texts and roles
     count as empty; rows of one turn number are ordered by role and text, a null turn
-    comes first.  A window exceeds the budget only if one turn, or the system turn, does so
-    by itself: turns are never cut.
+    comes first.  A window exceeds the budget only if one turn does so together with the
+    system turn: turns are never cut.
     """
     turns = rows.select(
         F.col(conversation).alias("conversation"),
@@ -72,19 +88,31 @@ def format_conversations(
     ).withColumns({"block": F.floor(F.col("turn") / BLOCK), "tokens": (tokens(F.col("text")) + TURN_TOKENS).cast("long")})
     placed = _placed(turns).withColumn("system", (F.col("start") == 0) & (F.col("role") == "system"))
     system = placed.where("system").select("conversation", F.col("tokens").alias("system_tokens"), F.col("text").alias("system_text"))
-    room = F.greatest(F.lit(budget - history) - F.coalesce("system_tokens", F.lit(0)), F.lit(budget // 4))
-    placed = placed.join(system.drop("system_text"), "conversation", "left").withColumn("room", room)
-    cell = F.floor(F.col("start") / F.col("room"))
-    crosses = F.floor((F.col("start") + F.col("tokens") - 1) / F.col("room")) > cell
-    placed = placed.withColumn("window", 2 * cell + crosses.cast("int")).drop("system_tokens")
-    starts = placed.groupBy("conversation", "window").agg(F.min("start").alias("first"))
+    left = F.lit(budget) - F.coalesce("system_tokens", F.lit(0))
+    least = F.when(left > 0, F.least(left, F.lit(budget // 4))).otherwise(budget // 4)
+    placed = placed.join(system.drop("system_text"), "conversation", "left").withColumns({"left": left, "room": F.greatest(left - history, least)})
+
+    def pair(question: Column, reply: Column) -> Column:
+        fits = question["tokens"] + reply["tokens"] <= F.col("left")
+        return F.coalesce(~question["role"].isin("assistant", "system") & (reply["role"] == "assistant") & fits, F.lit(False))
+
+    own = F.struct("role", "tokens")
+    asks, answers = pair(own, F.col("next")), pair(F.col("previous"), own)
+    begin = F.when(answers, F.col("start") - F.col("previous.tokens")).otherwise(F.col("start"))
+    end = F.col("start") + F.col("tokens") + F.when(asks, F.col("next.tokens")).otherwise(0)
+    cell = F.floor(begin / F.col("room"))
+    crosses = F.floor((end - 1) / F.col("room")) > cell
+    placed = placed.withColumn("window", 2 * cell + crosses.cast("int")).drop("system_tokens", "previous", "next")
+    starts = placed.groupBy("conversation", "window").agg(
+        F.min("start").alias("first"), F.least(F.lit(history), F.first("left") - F.sum("tokens")).alias("reach")
+    )
     fresh = placed.select("conversation", "window", "start", "role", "text", "tokens", F.lit(False).alias("again"))
-    last = 2 * F.floor((F.col("start") + history) / F.col("room")) + 1
+    last = 2 * F.floor((F.col("start") + F.greatest(F.least(F.lit(history), F.col("left")), F.lit(0))) / F.col("room")) + 1
     earlier = (
         placed.where(~F.col("system") & (last > F.col("window")))
         .withColumn("window", F.explode(F.sequence(F.col("window") + 1, last)))
         .join(starts, ["conversation", "window"])
-        .where(F.col("first") - F.col("start") <= history)
+        .where(F.col("first") - F.col("start") <= F.col("reach"))
         .select("conversation", "window", "start", "role", "text", "tokens", F.lit(True).alias("again"))
     )
     heads = (

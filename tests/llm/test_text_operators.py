@@ -175,6 +175,19 @@ def test_windows_hold_each_reply_once_and_read_back(spark):
     assert found[2].n_turns == 3 and found[2].loss_chars == 0
 
 
+def test_windows_keep_to_the_budget_and_replies_with_their_questions(spark):
+    # Made-up turns of the given numbers of tokens, marks included.
+    sizes = {1: [200, 300, 200, 1800, 90, 90], 2: [100, 900, 300, 700, 500, 600, 900, 40, 40], 3: [1900] + [60] * 40, 4: [20] + [90, 70] * 300}
+    rows = [(c, t, "system" if t == 0 else "user" if t % 2 else "assistant", f"t{t} " + "w " * (n - 5)) for c, turns in sizes.items() for t, n in enumerate(turns)]
+    windows = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert all(w.tokens <= 2048 for w in windows)
+    for c, turns in sizes.items():
+        for t in range(2, len(turns), 2):
+            if turns[0] + turns[t - 1] + turns[t] <= 2048:
+                (home,) = [w for w in windows if w.conv_id == c and any(w.text[x.start :].startswith(f"t{t} ") for x in w.targets)]
+                assert f"|>t{t - 1} " in home.text
+
+
 def test_neighbours_of_few_and_equal_vectors(spark):
     rows = [(i, [float(i % 5), 1.0]) for i in range(40)] + [(90, None), (91, [0.0, 0.0]), (92, [float("nan"), 1.0]), (93, [None, 1.0])]
     frame = spark.createDataFrame(rows, "id long, v array<float>")
