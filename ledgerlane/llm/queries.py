@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlane.llm.bpe import Tokenizer
+from ledgerlane.llm.centroids import cluster
 from ledgerlane.llm.contamination import find_leaks
 from ledgerlane.llm.language import identify_language
 from ledgerlane.llm.lines import remove_repeated_lines
 from ledgerlane.llm.neighbours import nearest
+from ledgerlane.llm.pieces import PieceTokenizer
 from ledgerlane.llm.quality import fit_quality
 from ledgerlane.llm.sharding import assign_shards, text_size
 from ledgerlane.llm.shingle_join import similar_documents
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -64,6 +67,23 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    tokenizer = PieceTokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    texts = read(spark, data_dir, "documents").select("doc_id", "text")
+    return tokenizer.encode(texts, "text", "ids", "text").select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of all vectors, with every vector's distance and the sums of distances."""
+    return cluster(read(spark, data_dir, "embeddings"), "vec_id", "embedding", 8, size=64, rounds=10, scale=1024, seed="3")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document by a machine that never saw the held-out fifth of the labels."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
