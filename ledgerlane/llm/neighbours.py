@@ -42,15 +42,22 @@ def _best(edges: DataFrame, degree: int, order: str = "node") -> DataFrame:
 
 
 def _first_edges(vectors: DataFrame, count: int, size: int, degree: int, rounds: int) -> DataFrame:
-    """Near vectors on the same side of random planes; crowded sides are cut at random."""
+    """Near vectors on the same side of random planes; crowded sides are cut at random.
+
+    Each plane goes through one of the vectors, so that it cuts them wherever they lie.  One
+    more round has no planes: there every vector, however far from all others, meets some.
+    """
     bits = max(0, int(np.log2(max(count / PLACES_PER_TASK, 1))))
-    planes = np.random.default_rng(3).normal(size=(rounds, bits, size)).astype(np.float32)
+    planes = np.random.default_rng(3).normal(size=(rounds, bits, size))
+    through = vectors.orderBy(F.xxhash64("node"), "node").limit(rounds * bits).select("vector").collect() if bits else []
+    places = np.array([r.vector for r in through], dtype=float).reshape(rounds, bits, size)
+    heights = (planes * places).sum(2)
 
     @F.pandas_udf("array<long>")
     def sides(batch: pd.Series) -> pd.Series:
-        x = np.stack(batch.to_list()) if len(batch) else np.empty((0, size))
-        codes = [((x @ p.T > 0) @ (1 << np.arange(bits))).astype(np.int64) if bits else np.zeros(len(x), np.int64) for p in planes]
-        return pd.Series(list(np.stack(codes, 1)))
+        x = np.stack(batch.to_list()).astype(float) if len(batch) else np.empty((0, size))
+        codes = [((x @ p.T > h) @ (1 << np.arange(bits))).astype(np.int64) for p, h in zip(planes, heights, strict=True)] if bits else []
+        return pd.Series(list(np.stack([*codes, np.zeros(len(x), np.int64)], 1)))
 
     coded = stored(vectors.select("node", F.posexplode(sides("vector")).alias("round", "side")), "vector-sides")
     crowd = coded.groupBy("round", "side").agg(F.ceil(F.count("*") / (2 * PLACES_PER_TASK)).alias("parts"))
