@@ -9,10 +9,6 @@ the merged part and its neighbours, each in logarithmic time.  Long pieces stay
 from __future__ import annotations
 
 import base64
-import re
-from array import array
-from collections.abc import Iterator
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -24,13 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
+from ledgerlane.llm.kept import Kept
+
 # The split pattern of the public byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = 1 << 62
 FAN = 32
-KEPT = 500_000
+KEPT = 150_000
+LONG = 64
 BATCH_TOKENS = 1_000_000
-SPACE_AFTER_SPACE = re.compile(r"\s ").search
 
 
 def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -78,45 +76,21 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class _Kept(dict):
-    """Ids by text, as bytes of 32-bit numbers; short texts are kept, as words repeat."""
-
-    def __init__(self, encode):
-        self.encode = encode
-
-    def __missing__(self, text: str) -> bytes:
-        ids = self.encode(text)
-        if len(text) <= 64:
-            self[text] = ids
-        return ids
-
-
 class Codec:
     """Encodes texts and decodes ids."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.split = regex.compile(pattern).findall
-        self.pieces = _Kept(lambda piece: array("i", merge(piece.encode("utf-8", "replace"), ranks)).tobytes())
-        self.words = _Kept(self._word)
+        self.ranks = ranks
+        self.pieces = Kept(self._piece, KEPT)
         self.tokens = {i: token for token, i in ranks.items()}
 
-    def _pieces(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
-
-    def _word(self, text: str) -> bytes:
-        """A word of one piece is kept as a word only."""
-        pieces = self.split(text)
-        return self.pieces.encode(text) if len(pieces) == 1 else b"".join(map(self.pieces.__getitem__, pieces))
+    def _piece(self, piece: str) -> bytes:
+        return array("i", merge(piece.encode("utf-8", "replace"), self.ranks)).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
-        for kept in (self.pieces, self.words):
-            if len(kept) > KEPT:
-                kept.clear()
-        if not text or SPACE_AFTER_SPACE(text):
-            return np.frombuffer(self._pieces(text or ""), np.int32)
-        # No piece reaches over a space that follows a word, so words can be looked up whole.
-        first, *rest = text.split(" ")
-        return np.frombuffer(self._pieces(first) + b"".join([self.words[" " + word] for word in rest]), np.int32)
+        pieces, piece = self.pieces, self._piece
+        return np.frombuffer(b"".join([pieces[x] if len(x) < LONG else piece(x) for x in self.split(text or "")]), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
