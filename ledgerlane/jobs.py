@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import amount_double, coordinate, wallclock
-from .models import fraud, segments
-from .operators import analytics, gold, quality
+from .models import fraud, offers, segments
+from .operators import analytics, bursts, gold, merchants, quality, restatements, sharing
 from .operators.clean import clean_transactions, deduplicate, fill_unknowns, name_key, with_typed_columns
 from .operators.features import card_window_features, merchant_distance
 from .plans import batch
 from .session import work_path
 from .sources.csv import with_lineage
 from .sources.tables import TableStore, new_version
-from .streaming import auth
+from .streaming import alerts, auth
 
 CARD_TXNS = "card_txns"
 TXN_UPDATES = "txn_updates"
@@ -249,6 +249,49 @@ approx_daily_active_cards_job = _analytic(analytics.approx_daily_active_cards)
 approx_amount_percentiles_job = _analytic(analytics.approx_amount_percentiles)
 
 
+def unique_raw(spark: SparkSession, data_dir: str, name: str = CARD_TXNS) -> DataFrame:
+    """One raw row per transaction id, every column still text."""
+    return read_table(spark, data_dir, name).transform(name_key).transform(deduplicate)
+
+
+def card_velocity_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of three or more transactions on one card within an hour."""
+    return bursts.card_bursts(unique_raw(spark, data_dir))
+
+
+def merchant_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the standard name of every spelling of a merchant."""
+    return store(spark).write("merchant_directory", merchants.merchant_directory(unique_raw(spark, data_dir)))
+
+
+def merchant_category_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each merchant's spend and category mix change from month to month."""
+    return merchants.category_drift(unique_raw(spark, data_dir))
+
+
+def restatement_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the transactions that the delivery restates, and report every month before and after it."""
+    tables = store(spark)
+    states = restatements.compare_states(unique_raw(spark, data_dir), unique_raw(spark, data_dir, TXN_UPDATES))
+    stored = tables.write("transaction_states", states)
+    tables.write("restated_transactions", restatements.restated_transactions(stored))
+    return restatements.restatement_report(stored)
+
+
+def shareable_transactions_job(spark: SparkSession, data_dir: str, secret: bytes) -> DataFrame:
+    """Store and return the transactions with tokens, made with the caller's secret, for card numbers."""
+    return store(spark).write("shareable_transactions", sharing.shareable_transactions(unique_raw(spark, data_dir), secret))
+
+
+def merchant_recommendations_job(spark: SparkSession, data_dir: str, until: str = "2024-10-01", count: int = 10) -> DataFrame:
+    """Store the merchant ranking learned before `until`, and store and return each card's new merchants."""
+    tables = store(spark)
+    pairs, cards = offers.card_profiles(tables.write("card_purchases", offers.purchases(unique_raw(spark, data_dir), until)))
+    pairs, cards = tables.write("card_merchants", pairs), tables.write("card_profiles", cards)
+    ranking = tables.write("merchant_ranking", offers.rank_merchants(pairs, cards, count))
+    return tables.write("merchant_recommendations", offers.recommend(pairs, cards, ranking, count))
+
+
 # Data quality -------------------------------------------------------------
 
 
@@ -401,6 +444,24 @@ def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.write("customer_segments", cards)
 
 
+def card_homes(transactions: DataFrame) -> DataFrame:
+    """Each card's home position, which messages don't carry."""
+    return transactions.groupBy("cc_num").agg(
+        F.min(F.struct(coordinate("lat").alias("lat"), coordinate("long").alias("long"))).alias("home")
+    )
+
+
+def score_messages(model, homes: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add `fraud_score` to authorization messages, by the features of the message alone."""
+    distance = F.sqrt(
+        (F.col("home.lat") - F.col("merch_lat")) ** 2 + (F.col("home.long") - F.col("merch_long")) ** 2
+    )
+    timed = messages.join(homes, "cc_num", "left").withColumn("event_wallclock", F.col("event_time").cast("timestamp_ntz"))
+    feats = fraud.row_features(timed, "amount", "event_wallclock", "category", distance).withColumn("weight", F.lit(1.0))
+    scored = model.transform(feats)
+    return scored.select(*messages.columns, fraud.fraud_score(scored).alias("fraud_score"))
+
+
 def fraud_stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score live authorizations with a model trained on labelled card transactions.
 
@@ -410,26 +471,28 @@ def fraud_stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     silver = clean(spark, data_dir)
     model = fraud.train(silver, with_history=False)
-    homes = silver.groupBy("cc_num").agg(
-        F.min(F.struct(coordinate("lat").alias("lat"), coordinate("long").alias("long"))).alias("home")
-    )
     source = bus_path(data_dir)
     root = stream_root(spark, "fraud_scoring", source)
     parsed = auth.parse_messages(auth.read_bus(spark, source)).filter("valid")
-    joined = parsed.join(homes, "cc_num", "left")
-    distance = F.sqrt(
-        (F.col("home.lat") - F.col("merch_lat")) ** 2 + (F.col("home.long") - F.col("merch_long")) ** 2
-    )
-    feats = fraud.row_features(
-        joined.withColumn("event_wallclock", F.col("event_time").cast("timestamp_ntz")),
-        "amount",
-        "event_wallclock",
-        "category",
-        distance,
-    ).withColumn("weight", F.lit(1.0))
-    scored = model.transform(feats)
-    out = scored.select(
-        "bus_partition", "msg_offset", "txn_id", "cc_num", "event_time", fraud.fraud_score(scored).alias("fraud_score")
+    out = score_messages(model, card_homes(silver), parsed).select(
+        "bus_partition", "msg_offset", "txn_id", "cc_num", "event_time", "fraud_score"
     )
     auth.run_until_caught_up(out.writeStream.format("parquet").option("path", f"{root}/scores"), f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/scores")
+
+
+def stream_fraud_alerts_job(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Raise an alert for every authorization that scores higher than all but `share` of the labelled history.
+
+    The model is trained anew and stored on every run; alerts raised before stay as they are.
+    """
+    tables, source = store(spark), bus_path(data_dir)
+    root = stream_root(spark, "fraud_alerts", source)
+    history = tables.write("labelled_history", fraud.labelled(clean(spark, data_dir)))
+    homes = tables.write("card_homes", card_homes(history))
+    model = fraud.train(history, cutoff=None, with_history=False)
+    model.write().save(work_path(spark, "models", "fraud_alerts", new_version()))
+    rows = model.transform(fraud.transaction_features(history, with_history=False).withColumn("weight", F.lit(1.0)))
+    scores = tables.write("history_scores", rows.select(fraud.fraud_score(rows).alias("fraud_score")))
+    threshold = fraud.exceeded_by(scores, "fraud_score", share)
+    return alerts.fraud_alerts(spark, source, root, lambda messages: score_messages(model, homes, messages), threshold)

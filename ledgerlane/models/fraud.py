@@ -127,9 +127,11 @@ def with_class_weights(train: DataFrame) -> DataFrame:
     return train.withColumn("weight", F.when(F.col("label") == 1, F.lit(ratio or 1.0)).otherwise(F.lit(1.0)))
 
 
-def train(silver: DataFrame, cutoff: _dt.date = CUTOFF, with_history: bool = True) -> PipelineModel:
-    rows = labelled(transaction_features(silver, with_history))
-    history = rows.filter(F.col("event_time") < F.lit(cutoff).cast("timestamp_ntz"))
+def train(silver: DataFrame, cutoff: _dt.date | None = CUTOFF, with_history: bool = True) -> PipelineModel:
+    """Fit on labelled rows before `cutoff`, or on all of them without one."""
+    history = labelled(transaction_features(silver, with_history))
+    if cutoff is not None:
+        history = history.filter(F.col("event_time") < F.lit(cutoff).cast("timestamp_ntz"))
     return pipeline(with_history).fit(with_class_weights(history))
 
 
@@ -145,6 +147,30 @@ def score_holdout(model: PipelineModel, silver: DataFrame, cutoff: _dt.date = CU
     return scored.select("transaction_id", "is_fraud", fraud_score(scored).alias("fraud_score"))
 
 
+def exceeded_by(scores: DataFrame, column: str, share: float, cells: int = 1000) -> float:
+    """The least value of a column of numbers from 0 to 1 that at most `share` of all rows exceed.
+
+    Counts by cells find the cell that holds it, which is then cut into cells itself, until all
+    of its values are equal; every pass sends one row a cell to the driver.  1.0 without rows.
+    """
+    above = int(scores.count() * share)
+    low, high = 0.0, 1.0
+    while True:
+        width = (high - low) / cells
+        inside = scores.where((F.col(column) >= low) & (F.col(column) <= high))
+        cell = F.least(F.floor((F.col(column) - low) / width), F.lit(cells - 1)) if width > 0 else F.lit(0)
+        counts = inside.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n"), F.min(column).alias("least"), F.max(column).alias("most")).collect()
+        for row in sorted(counts, key=lambda r: -r["cell"]):
+            if row.n > above:
+                break
+            above -= row.n
+        else:
+            return high
+        if row.least == row.most:
+            return row.least
+        low, high = row.least, row.most
+
+
 def roc_auc(scores: DataFrame) -> float | None:
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
