@@ -1,6 +1,6 @@
 """Typed readings of raw transaction text and exact money arithmetic."""
 
-from .money import half_up_div, money_average, percent
+from .money import double_total, half_up_div, money_average, money_sum, percent
 from .parse import (
     CLEAN_LABEL,
     FRAUD_LABEL,
@@ -28,11 +28,13 @@ __all__ = [
     "amount_double",
     "cents",
     "coordinate",
+    "double_total",
     "half_up_div",
     "is_clean",
     "is_fraud",
     "is_known_label",
     "money_average",
+    "money_sum",
     "percent",
     "stripped",
     "wallclock",

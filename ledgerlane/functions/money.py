@@ -8,12 +8,16 @@ scale, and rounding that result again can go the wrong way at an exact half.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .parse import MONEY, RATE
+from .parse import MONEY, RATE, cents
 
 _INT = "decimal(38,0)"
+# Below this, a total can be scaled and divided exactly, and holds no amount that was too large to read exactly.
+LARGEST_TOTAL = Decimal(10) ** 32
 
 
 def _col(c: str | Column) -> Column:
@@ -31,6 +35,17 @@ def _floor_div(a: Column, b: Column) -> Column:
     return ((a - a % b) / b).cast(_INT)
 
 
+def money_sum(exact: str | Column) -> Column:
+    """The exact sum of amounts in cents; null if it has no amount or outgrows every decimal."""
+    return F.try_sum(_col(exact))
+
+
+def double_total(amount: str | Column) -> Column:
+    """The sum of double amounts, exact before it becomes a double; totals too large for that are summed as doubles."""
+    exact = money_sum(cents(amount))
+    return F.when(F.abs(exact) < F.lit(LARGEST_TOTAL), exact.cast("double")).otherwise(F.sum(_col(amount)))
+
+
 def half_up_div(numerator: str | Column, denominator: str | Column, scale: int) -> Column:
     """numerator / denominator rounded half away from zero to `scale` decimals.
 
@@ -52,5 +67,6 @@ def percent(part: str | Column, whole: str | Column) -> Column:
 
 
 def money_average(total: str | Column, count: str | Column) -> Column:
-    """total / count rounded half up to cents, as decimal(18,2)."""
-    return half_up_div(total, count, 2).try_cast(MONEY)
+    """total / count rounded half up to cents, as decimal(18,2); null if the total doesn't fit an exact division."""
+    total = _col(total)
+    return half_up_div(F.when(F.abs(total) < F.lit(LARGEST_TOTAL), total), count, 2).try_cast(MONEY)

@@ -8,6 +8,8 @@ cannot be read becomes null instead of failing the job.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,9 +22,11 @@ DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 # White space stripped around numeric text before it is read.
 _EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
-# Decimal type used to read amounts exactly before rounding to cents.  Amounts of 10^16 or more
-# don't fit and count as missing in money totals, which leaves sums ten digits of room.
-EXACT_AMOUNT = "decimal(28,12)"
+# Decimal type used to read amounts exactly before rounding to cents.
+EXACT_AMOUNT = "decimal(38,12)"
+# An amount of 10^26 or more doesn't fit that type.  It counts as this much, so that a money total that
+# holds it doesn't fit either and is null, rather than the total of the others.
+TOO_LARGE = Decimal(10) ** 35
 MONEY = "decimal(18,2)"
 RATE = "decimal(5,2)"
 
@@ -55,11 +59,15 @@ def amount_cents(c: str | Column) -> Column:
     """Amount text as decimal(38,2), rounded half away from zero to cents.
 
     The text is read as an exact decimal first, so '0.145' rounds to 0.15 and
-    no binary floating-point error enters a money total.
+    no binary floating-point error enters a money total.  Amounts too large for a double
+    are unreadable; those from 10^26 on count as `TOO_LARGE`.
     """
-    text = stripped(c)
-    exact = F.when(text.rlike(NUMBER_PATTERN), text.try_cast(EXACT_AMOUNT))
-    return F.round(exact, 2).cast("decimal(38,2)")
+    return _rounded(F.when(amount_double(c).isNotNull(), stripped(c)))
+
+
+def _rounded(number: Column) -> Column:
+    exact = F.round(number.try_cast(EXACT_AMOUNT), 2).cast("decimal(38,2)")
+    return F.when(number.isNotNull(), F.coalesce(exact, F.lit(TOO_LARGE).cast("decimal(38,2)")))
 
 
 def cents(amount: str | Column) -> Column:
@@ -67,8 +75,9 @@ def cents(amount: str | Column) -> Column:
 
     Spark converts a double to a decimal through its shortest decimal form,
     so an amount read from '0.145' becomes 0.15 here, as it would from the text.
+    Amounts from 10^26 on count as `TOO_LARGE`.
     """
-    return F.round(_col(amount).try_cast(EXACT_AMOUNT), 2).cast("decimal(38,2)")
+    return _rounded(_col(amount))
 
 
 def coordinate(c: str | Column) -> Column:

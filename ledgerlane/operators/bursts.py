@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import MONEY, amount_cents, is_fraud, wallclock
+from ..functions import MONEY, amount_cents, is_fraud, money_sum, wallclock
 
 DAY = 86_400
 
@@ -37,7 +37,7 @@ def card_bursts(rows: DataFrame, card: str = "cc_num", within: int = 3600, least
     ).where("time is not null")
     moments = (
         timed.groupBy(card, "time")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("cents").alias("spend"), F.sum("fraud").alias("frauds"))
+        .agg(F.count(F.lit(1)).alias("n"), money_sum("cents").alias("spend"), F.sum("fraud").alias("frauds"))
         .withColumn("at", wall_seconds(F.col("time")))
     )
     days = [F.floor((F.col("at") + shift) / DAY) for shift in (0, -within, within)]
@@ -52,7 +52,7 @@ def card_bursts(rows: DataFrame, card: str = "cc_num", within: int = 3600, least
     runs = own.withColumn("run", F.sum(F.when(F.col("joined"), 0).otherwise(1)).over(order))
     parts = runs.groupBy(card, "day", "run").agg(
         F.min("time").alias("burst_start"), F.max("time").alias("burst_end"), F.sum("n").alias("n"),
-        F.sum("spend").alias("spend"), F.sum("frauds").alias("frauds"), F.bool_and("joined").alias("goes_on"),
+        money_sum("spend").alias("spend"), F.sum("frauds").alias("frauds"), F.bool_and("joined").alias("goes_on"),
     )
     by_card = Window.partitionBy(card).orderBy("burst_start")
     whole = parts.withColumn("burst", F.sum(F.when(F.col("goes_on"), 0).otherwise(1)).over(by_card))
@@ -60,7 +60,7 @@ def card_bursts(rows: DataFrame, card: str = "cc_num", within: int = 3600, least
         whole.groupBy(card, "burst")
         .agg(
             F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"), F.sum("n").alias("transactions"),
-            F.sum("spend").try_cast(MONEY).alias("spend"), F.sum("frauds").alias("fraud_transactions"),
+            money_sum("spend").try_cast(MONEY).alias("spend"), F.sum("frauds").alias("fraud_transactions"),
         )
         .drop("burst")
     )

@@ -12,21 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import MONEY, cents, is_clean, is_fraud, money_average, percent
+from ..functions import MONEY, cents, double_total, is_clean, is_fraud, money_average, money_sum, percent
 
 TOP_MERCHANTS = 10
 TOP_CATEGORIES = 3
 
 
 def _spend(col: str = "amt"):
-    return F.sum(cents(col))
+    return double_total(col)
 
 
 def spend_by_category(silver: DataFrame) -> DataFrame:
     """Spend and row count per category, highest spend first; fraud included."""
     return (
         silver.groupBy("category")
-        .agg(_spend().cast("double").alias("total_spend"), F.count(F.lit(1)).alias("transaction_count"))
+        .agg(_spend().alias("total_spend"), F.count(F.lit(1)).alias("transaction_count"))
         .orderBy(F.col("total_spend").desc_nulls_last(), F.col("category").asc_nulls_first())
     )
 
@@ -63,7 +63,7 @@ def top_merchants(silver: DataFrame, n: int = TOP_MERCHANTS) -> DataFrame:
         merchant_spend(silver)
         .orderBy(F.col("_spend").desc_nulls_last(), F.col("merchant").asc_nulls_first())
         .limit(n)
-        .select("merchant", F.col("_spend").cast("double").alias("total_spend"), "transaction_count")
+        .select("merchant", F.col("_spend").alias("total_spend"), "transaction_count")
     )
 
 
@@ -71,7 +71,7 @@ def daily_trend(silver: DataFrame) -> DataFrame:
     """Spend and row count per calendar date, ascending with the null date first."""
     return (
         silver.groupBy("transaction_date")
-        .agg(_spend().cast("double").alias("daily_spend"), F.count(F.lit(1)).alias("transaction_count"))
+        .agg(_spend().alias("daily_spend"), F.count(F.lit(1)).alias("transaction_count"))
         .orderBy(F.col("transaction_date").asc_nulls_first())
     )
 
@@ -82,7 +82,7 @@ def non_fraud(silver: DataFrame) -> DataFrame:
 
 
 def customer_category_spend(silver: DataFrame) -> DataFrame:
-    """Non-fraud spend and row count per (card, category) pair, spend in exact cents."""
+    """Non-fraud spend and row count per (card, category) pair."""
     return (
         non_fraud(silver)
         .groupBy(F.col("cc_num").alias("customer_id"), "category")
@@ -105,15 +105,10 @@ def category_rank(pairs: DataFrame, limit: int | None = None) -> DataFrame:
     return ranked
 
 
-def _as_double_spend(df: DataFrame) -> DataFrame:
-    return df.withColumn("total_spent", F.col("total_spent").cast("double"))
-
-
 def category_recommendations(silver: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
     """Each card's top `k` categories by non-fraud spend, ordered by card text then rank."""
     return (
         category_rank(customer_category_spend(silver), k)
-        .transform(_as_double_spend)
         .select("customer_id", "category", "total_spent", "txn_count", "rank")
         .orderBy("customer_id", "rank")
     )
@@ -129,7 +124,7 @@ def summary_metrics(silver: DataFrame) -> DataFrame:
         F.count_distinct("cc_num").alias("total_customers"),
         F.count_distinct("merchant").alias("total_merchants"),
         F.count_distinct("category").alias("total_categories"),
-        F.sum(amount).alias("_revenue"),
+        money_sum(amount).alias("_revenue"),
         F.count(amount).alias("_amounts"),
         fraud.alias("_fraud"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import MONEY, amount_cents, is_fraud, wallclock
+from ..functions import MONEY, amount_cents, is_fraud, money_sum, wallclock
 from .clean import KEY
 
 FIELDS = ("trans_date_trans_time", "amt", "is_fraud")
@@ -60,8 +60,8 @@ def restatement_report(states: DataFrame) -> DataFrame:
     return rows.groupBy("month").agg(
         F.count_if(is_old).alias("transactions_before"),
         F.count_if(is_new).alias("transactions_after"),
-        F.sum(F.when(is_old, F.col("cents"))).try_cast(MONEY).alias("revenue_before"),
-        F.sum(F.when(is_new, F.col("cents"))).try_cast(MONEY).alias("revenue_after"),
+        money_sum(F.when(is_old, F.col("cents"))).try_cast(MONEY).alias("revenue_before"),
+        money_sum(F.when(is_new, F.col("cents"))).try_cast(MONEY).alias("revenue_after"),
         F.count_if(is_old & F.col("fraud")).alias("fraud_before"),
         F.count_if(is_new & F.col("fraud")).alias("fraud_after"),
         F.count_if("added").alias("added_transactions"),
