@@ -154,7 +154,7 @@ def ordered_gold(name: str, df: DataFrame) -> DataFrame:
 
 def _stored_gold(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     built = GOLD_BUILDERS[name](clean(spark, data_dir))
-    return ordered_gold(name, store(spark).write(name, built))
+    return ordered_gold(name, batch.write_gold(store(spark), name, built))
 
 
 def gold_spend_by_category_job(spark, data_dir):
@@ -183,18 +183,11 @@ def gold_summary_metrics_job(spark, data_dir):
 
 # Reporting views over stored gold -----------------------------------------
 
-def publish_view(spark: SparkSession, tables: TableStore, view: str) -> DataFrame:
-    """Register `view` over the stored gold table; the view stores nothing itself."""
-    source, shape = batch.VIEWS[view]
-    shape(tables.read(source)).createOrReplaceTempView(view)
-    return spark.table(view)
-
-
 def _report(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
     source, _ = batch.VIEWS[view]
     tables = store(spark)
     tables.write(source, GOLD_BUILDERS[source](clean(spark, data_dir)))
-    return publish_view(spark, tables, view)
+    return batch.publish_view(spark, tables, view)
 
 
 def report_categories_job(spark, data_dir):

@@ -33,14 +33,14 @@ GOLD = {
     "gold_customer_category_recommendations": gold.category_recommendations,
     "gold_summary_metrics": gold.summary_metrics,
 }
-# Published view name -> (gold table it reads, projection that shapes it).
+# Published view name -> (gold table it reads, statement that shapes it).
 VIEWS = {
-    "category_analytics": ("gold_spend_by_category", reports.report_categories),
-    "fraud_analytics": ("gold_fraud_by_state", reports.report_fraud_risk),
-    "daily_trends": ("gold_daily_transaction_trend", reports.report_daily_trends),
-    "top_merchants": ("gold_top_merchants", reports.report_top_merchants),
-    "customer_recommendations": ("gold_customer_category_recommendations", reports.report_recommendations),
-    "summary_metrics": ("gold_summary_metrics", reports.report_summary),
+    "category_analytics": ("gold_spend_by_category", reports.CATEGORIES),
+    "fraud_analytics": ("gold_fraud_by_state", reports.FRAUD_RISK),
+    "daily_trends": ("gold_daily_transaction_trend", reports.DAILY_TRENDS),
+    "top_merchants": ("gold_top_merchants", reports.TOP_MERCHANTS),
+    "customer_recommendations": ("gold_customer_category_recommendations", reports.RECOMMENDATIONS),
+    "summary_metrics": ("gold_summary_metrics", reports.SUMMARY),
 }
 # Export name -> (gold table, sort order as (column, descending), capped).
 EXPORTS = {
@@ -92,9 +92,22 @@ def refresh_silver(tables: TableStore, settings: BatchSettings, source: str = BR
     return tables.write(SILVER, silver, partition_by=parts).select(*silver.columns)
 
 
+def name_gold(tables: TableStore, name: str) -> DataFrame:
+    """Let `global_temp.<name>` stand for the table as it is stored now, for every session of the application."""
+    stored = tables.read(name)
+    stored.createOrReplaceGlobalTempView(name)
+    return stored
+
+
+def write_gold(tables: TableStore, name: str, rows: DataFrame) -> DataFrame:
+    """Store a gold dataset; views that were published before show the new rows from now on."""
+    tables.write(name, rows)
+    return name_gold(tables, name)
+
+
 def refresh_gold(tables: TableStore) -> dict[str, DataFrame]:
     silver = tables.read(SILVER)
-    return {name: tables.write(name, build(silver)) for name, build in GOLD.items()}
+    return {name: write_gold(tables, name, build(silver)) for name, build in GOLD.items()}
 
 
 def materialize_layers(spark: SparkSession, bronze: DataFrame, tables: TableStore, settings: BatchSettings) -> DataFrame:
@@ -114,19 +127,25 @@ def layer_counts(tables: TableStore) -> DataFrame:
     return out
 
 
-def publish_views(spark: SparkSession, tables: TableStore) -> DataFrame:
-    """Register the six reporting views over the stored gold tables; return their row counts.
+def publish_view(spark: SparkSession, tables: TableStore, view: str) -> DataFrame:
+    """Register a reporting view in the session and in `global_temp`, where other sessions find it too.
 
-    Each view is registered in the session and in Spark's `global_temp`
-    database, where other sessions of the application (a SQL endpoint
-    serving dashboards, say) find it too.
+    The view stores nothing: it reads its gold dataset by name, as it is when the view is queried.
     """
+    source, statement = VIEWS[view]
+    name_gold(tables, source)
+    text = statement.format(gold=f"global_temp.{source}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {text}")
+    spark.sql(f"CREATE OR REPLACE GLOBAL TEMPORARY VIEW {view} AS {text}")
+    return spark.table(view)
+
+
+def publish_views(spark: SparkSession, tables: TableStore) -> DataFrame:
+    """Register the six reporting views over the stored gold tables; return their row counts."""
     counts = []
-    for view, (source, shape) in VIEWS.items():
-        shaped = shape(tables.read(source))
-        shaped.createOrReplaceTempView(view)
-        shaped.createOrReplaceGlobalTempView(view)
-        counts.append(spark.table(view).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(view).alias("view"), "rows"))
+    for view in VIEWS:
+        rows = publish_view(spark, tables, view).agg(F.count(F.lit(1)).alias("rows"))
+        counts.append(rows.select(F.lit(view).alias("view"), "rows"))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
