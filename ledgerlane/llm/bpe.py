@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,6 +93,11 @@ class Codec:
         pieces, piece = self.pieces, self._piece
         return np.frombuffer(b"".join([pieces[x] if len(x) < LONG else piece(x) for x in self.split(text or "")]), np.int32)
 
+    def forget(self) -> None:
+        """Give back the memory of what was kept."""
+        self.pieces.forget()
+        pa.default_memory_pool().release_unused()
+
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
@@ -125,15 +131,19 @@ class Tokenizer:
 
         def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             codec = _codec(shared, name)
-            for batch in batches:
-                start, found, size = 0, [], 0
-                for at, value in enumerate(batch.pop("_text"), 1):
-                    found.append(codec.encode(value))
-                    size += len(found[-1])
-                    if size > BATCH_TOKENS or at == len(batch):
-                        part = batch.iloc[start:at].assign(**{ids: found})
-                        yield part.assign(**{decoded: [codec.decode(x) for x in found]}) if decoded else part
-                        start, found, size = at, [], 0
+            try:
+                for batch in batches:
+                    start, found, size = 0, [], 0
+                    for at, value in enumerate(batch.pop("_text"), 1):
+                        found.append(codec.encode(value))
+                        size += len(found[-1])
+                        if size > BATCH_TOKENS or at == len(batch):
+                            part = batch.iloc[start:at].assign(**{ids: found})
+                            yield part.assign(**{decoded: [codec.decode(x) for x in found]}) if decoded else part
+                            start, found, size = at, [], 0
+            finally:
+                # The worker lives on and serves other operators.
+                codec.forget()
 
         schema = StructType([f for f in source.schema if f.name != "_text"]).add(ids, ArrayType(IntegerType()))
         return source.mapInPandas(encode, schema.add(decoded, BinaryType()) if decoded else schema)

@@ -18,6 +18,7 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,6 +161,12 @@ class PieceCodec:
         spaced = (SPACE if self.model.prefix else "") + text.replace(" ", SPACE)
         return np.frombuffer(b"".join([parts[x] if len(x) < LONG else part(x) for x in self.split(spaced)]), np.int32)
 
+    def forget(self) -> None:
+        """Give back the memory of what was kept."""
+        for kept in (self.parts, self.fitting, self.shorter):
+            kept.forget()
+        pa.default_memory_pool().release_unused()
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for."""
         if len(ids) and self.model.kinds[ids[0]] == NORMAL and self.plain[ids].all():
@@ -215,15 +222,19 @@ class PieceTokenizer:
 
         def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             codec = _codec(shared, name)
-            for batch in batches:
-                start, found, size = 0, [], 0
-                for at, value in enumerate(batch.pop("_text"), 1):
-                    found.append(codec.encode(value))
-                    size += len(found[-1])
-                    if size > BATCH_TOKENS or at == len(batch):
-                        part = batch.iloc[start:at].assign(**{ids: found})
-                        yield part.assign(**{decoded: [codec.decode(x) for x in found]}) if decoded else part
-                        start, found, size = at, [], 0
+            try:
+                for batch in batches:
+                    start, found, size = 0, [], 0
+                    for at, value in enumerate(batch.pop("_text"), 1):
+                        found.append(codec.encode(value))
+                        size += len(found[-1])
+                        if size > BATCH_TOKENS or at == len(batch):
+                            part = batch.iloc[start:at].assign(**{ids: found})
+                            yield part.assign(**{decoded: [codec.decode(x) for x in found]}) if decoded else part
+                            start, found, size = at, [], 0
+            finally:
+                # The worker lives on and serves other operators.
+                codec.forget()
 
         schema = StructType([f for f in source.schema if f.name != "_text"]).add(ids, ArrayType(IntegerType()))
         return source.mapInPandas(encode, schema.add(decoded, StringType()) if decoded else schema)
