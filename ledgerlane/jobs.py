@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .functions import amount_double, coordinate, wallclock
 from .models import fraud, offers, segments
 from .operators import analytics, bursts, gold, merchants, quality, restatements, sharing
-from .operators.clean import clean_transactions, deduplicate, fill_unknowns, name_key, with_typed_columns
+from .operators.clean import clean_transactions, deduplicate, fill_unknowns, name_key
 from .operators.features import card_window_features, merchant_distance
 from .plans import batch
 from .session import work_path
@@ -84,26 +84,25 @@ def merchant_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _typed_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_transactions(spark, data_dir).transform(name_key).transform(deduplicate).transform(with_typed_columns)
+def _card_windows(spark: SparkSession, data_dir: str, settings: batch.BatchSettings | None = None, **features) -> DataFrame:
+    """Unique, typed transactions with per-card window features; busy cards are split by time."""
+    raw = raw_transactions(spark, data_dir)
+    rows, busy, unique = batch.ready_for_windows(store(spark), raw, settings or batch.BatchSettings())
+    return card_window_features(clean_transactions(rows, unique=unique), busy=busy, **features)
 
 
 def rolling_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = card_window_features(_typed_unique(spark, data_dir), weekday=None)
-    return rows.select("transaction_id", "cc_num", "rolling_avg_amt_5")
+    return _card_windows(spark, data_dir, weekday=None).select("transaction_id", "cc_num", "rolling_avg_amt_5")
 
 
 def weekday_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = card_window_features(_typed_unique(spark, data_dir), rolling=None)
-    return rows.select(
+    return _card_windows(spark, data_dir, rolling=None).select(
         "transaction_id", "cc_num", "transaction_year", "transaction_month", "transaction_dayofweek", "txn_count_per_day"
     )
 
 
 def daily_card_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = card_window_features(
-        clean(spark, data_dir), rolling=None, weekday=None, daily="txn_count_calendar_day"
-    )
+    rows = _card_windows(spark, data_dir, rolling=None, weekday=None, daily="txn_count_calendar_day")
     return rows.select("transaction_id", "cc_num", "transaction_date", "txn_count_calendar_day")
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from ..operators import gold, reports
 from ..operators.clean import KEY, deduplicate, fill_unknowns, name_key
-from ..operators.features import HotKeys, card_window_features, find_hot_keys
+from ..operators.features import busy_cards
 from ..operators.silver import build_silver
-from ..functions import amount_double
+from ..functions import amount_double, wallclock
 from ..sources.tables import TableStore
 
 BRONZE = "bronze_transactions"
@@ -59,9 +59,8 @@ class BatchSettings:
     """Knobs of a refresh; defaults suit a large cluster."""
 
     processed_at: _dt.datetime | None = None
-    hot_min_rows: int = 2_000_000
-    hot_max_keys: int = 256
-    hot_bucket_rows: int = 2_000_000
+    busy_min_rows: int = 2_000_000
+    busy_bucket_rows: int = 2_000_000
     export_cap: int = 100
     partition_silver: bool = True
 
@@ -71,13 +70,20 @@ def _sorted(df: DataFrame, order: list[tuple[str, bool]]) -> DataFrame:
     return df.orderBy(*cols) if cols else df
 
 
-def hot_cards(bronze: DataFrame, settings: BatchSettings) -> HotKeys:
-    from ..functions import wallclock
+def ready_for_windows(
+    tables: TableStore, rows: DataFrame, settings: BatchSettings, unique: bool = False
+) -> tuple[DataFrame, DataFrame | None, bool]:
+    """Raw rows, the cards to split, and whether the rows hold one row per id.
 
-    timed = bronze.select("cc_num", wallclock("trans_date_trans_time").alias("event_time"))
-    return find_hot_keys(
-        timed, min_rows=settings.hot_min_rows, max_keys=settings.hot_max_keys, target_rows=settings.hot_bucket_rows
-    )
+    Split windows read their rows several times, so where there is a card to split, the unique
+    rows are stored first.
+    """
+    timed = rows.select("cc_num", wallclock("trans_date_trans_time").alias("event_time"))
+    busy = busy_cards(timed, min_rows=settings.busy_min_rows, target_rows=settings.busy_bucket_rows)
+    if busy.isEmpty():
+        return rows, None, unique
+    once = rows if unique else tables.write("unique_transactions", rows.transform(name_key).transform(deduplicate))
+    return once, tables.write("busy_cards", busy), True
 
 
 def refresh_silver(tables: TableStore, settings: BatchSettings, source: str = BRONZE) -> DataFrame:
@@ -86,8 +92,8 @@ def refresh_silver(tables: TableStore, settings: BatchSettings, source: str = BR
     Silver is stored partitioned by year and month, so monthly reads prune to
     their month; the returned rows keep silver's column order.
     """
-    rows = tables.read(source)
-    silver = build_silver(rows, settings.processed_at, hot_cards(rows, settings), unique=source == CURRENT)
+    rows, busy, unique = ready_for_windows(tables, tables.read(source), settings, source == CURRENT)
+    silver = build_silver(rows, settings.processed_at, busy, unique=unique)
     parts = SILVER_PARTITIONS if settings.partition_silver else None
     return tables.write(SILVER, silver, partition_by=parts).select(*silver.columns)
 

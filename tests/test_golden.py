@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlane.operators import gold, reports
 from ledgerlane.operators.clean import clean_transactions, deduplicate
-from ledgerlane.operators.features import card_window_features, find_hot_keys
+from ledgerlane.operators.features import busy_cards, card_window_features
 from ledgerlane.operators.silver import build_silver
 from ledgerlane.sources.csv import read_bronze_csv
 
@@ -89,11 +89,11 @@ def test_silver_features(golden_silver):
 
 def test_calendar_day_count_and_split_cards_agree(golden_bronze):
     rows = clean_transactions(golden_bronze)
-    hot = find_hot_keys(rows, min_rows=2, max_keys=2)
+    hot = busy_cards(rows, min_rows=2)
     for h in (None, hot):
         got = {
             r["transaction_id"]: (r["txn_count_calendar_day"], r["txn_count_per_day"], r["rolling_avg_amt_5"])
-            for r in card_window_features(rows, hot=h, daily="txn_count_calendar_day").collect()
+            for r in card_window_features(rows, busy=h, daily="txn_count_calendar_day").collect()
         }
         for tid, (_dow, rolling, weekday, daily, _d) in GOLDEN_SILVER.items():
             assert got[tid][0] == daily and got[tid][1] == weekday, tid

@@ -1,52 +1,68 @@
 """Splitting hot cards into day buckets gives the same features as whole-card windows."""
 
-import dataclasses
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from support import same_multiset, spark_rows
 
+from ledgerlane import jobs
 from ledgerlane.operators.clean import clean_transactions
-from ledgerlane.operators.features import card_window_features, find_hot_keys
+from ledgerlane.operators.features import WIDTH, bucket_width, busy_cards, card_window_features
 
 COLUMNS = ["transaction_id", "rolling_avg_amt_5", "txn_count_per_day", "txn_count_calendar_day"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("width", [60, 3600, 86400, 604800])
-@pytest.mark.parametrize("broadcast_rows", [0, 2_000_000])
-def test_split_equals_whole_card_windows(spark, test_data_dir, scale, width, broadcast_rows):
+@pytest.mark.parametrize("broadcast", ["-1", "10485760"])
+def test_split_equals_whole_card_windows(spark, test_data_dir, scale, width, broadcast):
     rows = clean_transactions(spark.read.parquet(os.path.join(test_data_dir, scale, "card_txns.parquet")))
-    # A threshold far below the real one makes the busiest cards hot.
-    hot = find_hot_keys(rows, min_rows=20, max_keys=8)
-    assert hot.keys
-    # Force one bucket width on every split card, from a minute to a week.
-    hot = dataclasses.replace(hot, widths=tuple(width for _ in hot.keys))
+    # A threshold far below the real one makes most cards busy; all get one width, from a minute to a week.
+    busy = busy_cards(rows, min_rows=20).withColumn(WIDTH, F.lit(width).cast("long"))
+    assert busy.count() > 8
     plain = card_window_features(rows, daily="txn_count_calendar_day").select(*COLUMNS)
-    split = card_window_features(
-        rows, hot=hot, broadcast_rows=broadcast_rows, daily="txn_count_calendar_day"
-    ).select(*COLUMNS)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        _, got = spark_rows(card_window_features(rows, busy=busy, daily="txn_count_calendar_day").select(*COLUMNS))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     _, want = spark_rows(plain)
-    _, got = spark_rows(split)
     ok, diff = same_multiset(got, want)
     assert ok, diff
 
 
-def test_hot_list_is_bounded(spark, sf001):
-    rows = clean_transactions(spark.read.parquet(os.path.join(sf001, "card_txns.parquet")))
-    hot = find_hot_keys(rows, min_rows=1, max_keys=3)
-    assert len(hot.keys) == 3
+def test_every_busy_card_is_split_however_many_there_are(spark):
+    # Made-up cards, more than any driver-side list should hold.
+    rows = spark.range(6000).selectExpr(
+        "cast(id as string) transaction_id", "concat('card ', id % 600) cc_num", "cast(id as double) amt",
+        "timestamp_ntz'2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, cast(id div 6 as int)) event_time",
+    )
+    busy = busy_cards(rows, min_rows=5, target_rows=3)
+    assert busy.count() == 600 and busy.select(WIDTH).distinct().count() > 0
+    split = card_window_features(rows, busy=busy, weekday=None)
+    assert sorted(split.collect()) == sorted(card_window_features(rows, weekday=None).collect())
 
 
-def test_bucket_width_follows_density():
-    from ledgerlane.operators.features import bucket_width
+def test_jobs_split_busy_cards_too(spark, sf0001):
+    low = jobs.batch.BatchSettings(busy_min_rows=10, busy_bucket_rows=5)
+    found = jobs._card_windows(spark, sf0001, low, daily="txn_count_calendar_day").select(*COLUMNS)
+    assert jobs.store(spark).read("busy_cards").count() > 3
+    ok, diff = same_multiset(spark_rows(found)[1], spark_rows(jobs._card_windows(spark, sf0001, daily="txn_count_calendar_day").select(*COLUMNS))[1])
+    assert ok, diff
+
+
+def test_bucket_width_follows_density(spark):
+    def width(rows, span, target=2_000_000):
+        return spark.range(1).select(bucket_width(F.lit(rows), F.lit(span), target)).first()[0]
 
     year = 365 * 86400
     # A third of 400 billion rows over two years, about 2,100 rows a second:
     # fifteen-minute buckets of about 1.9 million rows.
-    assert bucket_width(133_000_000_000, 2 * year, 2_000_000) == 900
+    assert width(133_000_000_000, 2 * year) == 900
     # 5 million rows over a year would need 146-day buckets; widths stop at a week.
-    assert bucket_width(5_000_000, year, 2_000_000) == 604800
+    assert width(5_000_000, year) == 604800
     # 500 million rows over a year: 2 million rows take about 1.5 days, so one-day buckets.
-    assert bucket_width(500_000_000, year, 2_000_000) == 86400
-    assert bucket_width(10, 0, 2_000_000) == 60
+    assert width(500_000_000, year) == 86400
+    assert width(10, 0) == 60

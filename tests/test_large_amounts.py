@@ -1,13 +1,13 @@
 """Amounts beyond what money columns hold: totals with them are null or a double, never the total of the others."""
 
-import dataclasses
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlane.operators import analytics, gold
 from ledgerlane.operators.clean import clean_transactions
-from ledgerlane.operators.features import card_window_features, find_hot_keys
+from ledgerlane.operators.features import WIDTH, busy_cards, card_window_features
 
 COLUMNS = ("rec_id", "trans_date_trans_time", "cc_num", "merchant", "category", "amt", "state", "is_fraud")
 
@@ -36,9 +36,9 @@ def test_money_totals_that_do_not_fit_are_null(silver):
 
 
 def test_rolling_means_are_the_same_for_whole_and_split_cards(silver):
-    hot = find_hot_keys(silver, min_rows=1, max_keys=5)
-    for cards in (None, hot, dataclasses.replace(hot, widths=tuple(7200 for _ in hot.keys))):
-        rows = card_window_features(silver, hot=cards, weekday=None).where("cc_num = 'c'").orderBy("transaction_id").collect()
+    busy = busy_cards(silver, min_rows=1)
+    for cards in (None, busy, busy.withColumn(WIDTH, F.lit(7200))):
+        rows = card_window_features(silver, busy=cards, weekday=None).where("cc_num = 'c'").orderBy("transaction_id").collect()
         amounts = [r.amt for r in rows]
         for k, r in enumerate(rows):
             frame = [a for a in amounts[max(0, k - 4) : k + 1] if a is not None]

@@ -122,17 +122,14 @@ def _tree(node):
 
 
 def test_split_cards_shuffle_the_rows_once_by_card_and_bucket(spark, sf001):
-    import dataclasses
-
-    from ledgerlane.operators.features import card_window_features, find_hot_keys
+    from ledgerlane.operators.features import busy_cards, card_window_features
 
     rows = jobs.clean(spark, sf001)
-    hot = find_hot_keys(rows, min_rows=20, max_keys=4)
-    hot = dataclasses.replace(hot, widths=tuple(3600 for _ in hot.keys))
+    busy = jobs.store(spark).write("busy_cards_of_plan_test", busy_cards(rows, min_rows=20, target_rows=5))
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        out = card_window_features(rows, hot=hot, broadcast_rows=0, daily="txn_count_calendar_day")
+        out = card_window_features(rows, busy=busy, daily="txn_count_calendar_day")
         root = out._jdf.queryExecution().executedPlan().initialPlan()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
