@@ -10,6 +10,7 @@ that none is tried twice.  The time grows with the text's length, however long i
 
 from __future__ import annotations
 
+import codecs
 import re
 from array import array
 from collections.abc import Iterator
@@ -72,6 +73,9 @@ def _one_each(error: UnicodeDecodeError) -> tuple[str, int]:
     return "�" * (error.end - error.start), error.end
 
 
+codecs.register_error("single-bytes", _one_each)
+
+
 class PieceCodec:
     """Encodes texts and decodes ids."""
 
@@ -196,10 +200,7 @@ _codecs: dict[str, PieceCodec] = {}
 
 def _codec(shared: Broadcast, name: str) -> PieceCodec:
     """The worker's own codec, so that its tasks share what they have met."""
-    import codecs
-
     if name not in _codecs:
-        codecs.register_error("single-bytes", _one_each)
         _codecs.clear()
         _codecs[name] = PieceCodec(shared.value)
     return _codecs[name]
