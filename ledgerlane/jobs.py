@@ -9,14 +9,15 @@ the stored rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import amount_double, coordinate, wallclock
-from .models import fraud, offers, segments
-from .operators import analytics, bursts, gold, merchants, quality, restatements, sharing
+from .models import backtests, forecast, fraud, offers, segments
+from .operators import analytics, bursts, deliveries, gold, history, merchants, quality, restatements, sharing
 from .operators.clean import clean_transactions, deduplicate, fill_unknowns, name_key
 from .operators.features import card_window_features, merchant_distance
 from .plans import batch
@@ -284,6 +285,60 @@ def merchant_recommendations_job(spark: SparkSession, data_dir: str, until: str
     return tables.write("merchant_recommendations", offers.recommend(pairs, cards, ranking, count))
 
 
+# Looking back, and ahead ---------------------------------------------------
+
+
+def timed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique transactions with a readable time, stored, as the jobs below read them several times."""
+    return store(spark).write("timed_transactions", history.timed_transactions(unique_raw(spark, data_dir)))
+
+
+def card_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the cards first used in a month are used in later ones, and what they spend."""
+    months = history.card_months(history.timed_transactions(unique_raw(spark, data_dir)))
+    return history.card_retention(store(spark).write("card_months", months))
+
+
+def compromised_merchants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants by how often fraud follows the use of a card there within 30 days."""
+    uses = history.uses_before_fraud(timed_transactions(spark, data_dir))
+    return history.compromised_merchants(store(spark).write("merchant_uses", uses))
+
+
+def fraud_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return what was known about card and merchant just before each transaction."""
+    return store(spark).write("fraud_features", history.fraud_features(timed_transactions(spark, data_dir)))
+
+
+def delivery_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the delivery's columns with those of the transactions so far."""
+    before, tables = raw_transactions(spark, data_dir), store(spark)
+    counts = tables.write("delivery_values", deliveries.value_counts(before, read_table(spark, data_dir, TXN_UPDATES)))
+    numbers = tables.write("delivery_numbers", deliveries.number_counts(counts))
+    return deliveries.delivery_check(counts, numbers, before.columns)
+
+
+def spend_forecast_job(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2024, 10, 1), end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Forecast each category's daily spend from `start` to `end` from what came before, beside the actual spend."""
+    daily = forecast.daily_spend(history.timed_transactions(unique_raw(spark, data_dir)))
+    return forecast.spend_forecast(store(spark).write("category_days", daily), start, end)
+
+
+def recommendation_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether cards go on to buy in their recommended categories, against the popular ones."""
+    spend = backtests.category_months(history.timed_transactions(unique_raw(spark, data_dir)))
+    return backtests.recommendation_backtest(store(spark).write("card_category_months", spend))
+
+
+def fraud_backtest_job(spark: SparkSession, data_dir: str, since: dt.date = dt.date(2023, 7, 1)) -> DataFrame:
+    """Frauds that each month's alerts would have caught with a model of the months before."""
+    tables = store(spark)
+    rows = tables.write("fraud_signs", backtests.fraud_signs(timed_transactions(spark, data_dir)))
+    models = tables.write("monthly_fraud_models", backtests.monthly_models(rows, since))
+    judged = rows.where(F.col("month") >= F.lit(since))
+    return backtests.fraud_backtest(tables.write("ranked_by_fraud", backtests.rank_by_fraud(judged, models)))
+
+
 # Data quality -------------------------------------------------------------
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
 
@@ -59,3 +60,19 @@ def same_multiset(a: list[tuple], b: list[tuple]) -> tuple[bool, str]:
     only_a = list((ca - cb).elements())[:5]
     only_b = list((cb - ca).elements())[:5]
     return False, f"only in first: {only_a}\nonly in second: {only_b}"
+
+
+def time_of(row):
+    text = row.trans_date_trans_time
+    try:
+        return dt.datetime.strptime((text or "").replace("T", " "), "%Y-%m-%d %H:%M:%S") if len(text or "") == 19 else None
+    except ValueError:
+        return None
+
+
+def cents_of(text):
+    try:
+        value = Decimal((text or "").strip(" \t\r\n")) if "_" not in (text or "") else None
+        return value.quantize(Decimal("0.01"), ROUND_HALF_UP) if value is not None and value.is_finite() else None
+    except ArithmeticError:
+        return None

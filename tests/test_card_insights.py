@@ -13,6 +13,7 @@ from ledgerlane.models import offers
 from ledgerlane.operators.bursts import card_bursts
 from ledgerlane.operators.merchants import merchant_directory
 from ledgerlane.operators.sharing import shareable_transactions
+from support import cents_of, time_of
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -20,22 +21,6 @@ def folder(request, test_data_dir):
     return os.path.join(test_data_dir, request.param)
 
 
-def time_of(row):
-    text = row.trans_date_trans_time
-    try:
-        return dt.datetime.strptime((text or "").replace("T", " "), "%Y-%m-%d %H:%M:%S") if len(text or "") == 19 else None
-    except ValueError:
-        return None
-
-
-def cents_of(text):
-    try:
-        value = Decimal((text or "").strip(" \t\r\n")) if "_" not in (text or "") else None
-        return value.quantize(Decimal("0.01"), ROUND_HALF_UP) if value is not None and value.is_finite() else None
-    except ArithmeticError:
-        return None
-
-
 def total(values):
     known = [v for v in values if v is not None]
     return sum(known) if known else None
