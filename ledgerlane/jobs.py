@@ -443,7 +443,7 @@ def bus_path(data_dir: str) -> str:
 
 # Layout of stream outputs and checkpoints; a new value starts fresh state
 # instead of resuming state written in an older, incompatible layout.
-STREAM_LAYOUT = "layout-3"
+STREAM_LAYOUT = "layout-4"
 
 
 def stream_root(spark: SparkSession, job: str, source: str) -> str:
