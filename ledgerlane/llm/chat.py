@@ -78,7 +78,7 @@ def format_conversations(
     (from 0) and length in characters of the texts under the loss.  Null texts and roles
     count as empty; rows of one turn number are ordered by role and text, a null turn
     comes first.  A window exceeds the budget only if one turn does so together with the
-    system turn: turns are never cut.
+    system turn: turns are never cut.  Rows without a conversation take no part.
     """
     turns = rows.select(
         F.col(conversation).alias("conversation"),

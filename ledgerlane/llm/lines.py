@@ -52,7 +52,8 @@ def _windows(text: Column) -> Column:
 def repeated_lines(rows: DataFrame, key: str, text: str) -> DataFrame:
     """Return `key` and `lines`, the numbers (from 0) of the lines to remove, for documents that have any.
 
-    Null and empty texts have none, nor have those of fewer than three lines and `LONG` words.  Rows that share a key count as one document.
+    Null and empty texts have none, nor have those of fewer than three lines and `LONG` words.  Rows that share a key count as one document;
+    rows without a key take no part.
     """
     split = rows.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.explode(_windows(F.col(text))).alias("w"))
     windows = stored(split.select("key", "w.a", "w.b", "w.at"), "line-windows")

@@ -71,7 +71,7 @@ def fit_quality(
 ) -> FactorisationMachine:
     """Learn from at most `sample` labelled rows, drawn by a hash of their texts.
 
-    Rows without a label of 0 or 1 are left out.  Without any row every text scores 0.5.
+    Rows without a label of 0 or 1 are left out.  Without any row every text scores about 0.5.
     """
     usable = labelled.where(F.col(label).isin(0, 1))
     total = usable.count()

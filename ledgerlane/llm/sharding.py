@@ -71,14 +71,3 @@ def assign_shards(
         .withColumn("slot", F.expr(f"position - (shard * {total}L + {shards - 1}) div {shards}"))
         .drop("position")
     )
-
-
-def write_shards(rows: DataFrame, assignment: DataFrame, key: str, path: str) -> None:
-    """Write the rows as Parquet, one folder a shard, each file in slot order."""
-    placed = rows.drop("shard", "slot").join(assignment, key)
-    (
-        placed.repartitionByRange("shard", "slot")
-        .sortWithinPartitions("shard", "slot")
-        .write.partitionBy("shard")
-        .parquet(path)
-    )
