@@ -83,15 +83,14 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.split = regex.compile(pattern).findall
         self.ranks = ranks
-        self.pieces = Kept(self._piece, KEPT)
+        self.pieces = Kept(self._piece, KEPT, LONG)
         self.tokens = {i: token for token, i in ranks.items()}
 
     def _piece(self, piece: str) -> bytes:
         return array("i", merge(piece.encode("utf-8", "replace"), self.ranks)).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
-        pieces, piece = self.pieces, self._piece
-        return np.frombuffer(b"".join([pieces[x] if len(x) < LONG else piece(x) for x in self.split(text or "")]), np.int32)
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.split(text or ""))), np.int32)
 
     def forget(self) -> None:
         """Give back the memory of what was kept."""
