@@ -39,13 +39,18 @@ def card_profiles(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("used")).join(home, "customer_id")
 
 
+def by_shuffle(stored: DataFrame) -> DataFrame:
+    """Have a stored table joined by a shuffle: its files are so much smaller than its rows that Spark would broadcast it."""
+    return stored.hint("merge")
+
+
 def rank_merchants(pairs: DataFrame, cards: DataFrame, count: int) -> DataFrame:
     """The trained model: `state`, `rank`, `merchant`, `score`, as deep as the busiest card needs."""
     sizes = {r.state: r.cards for r in cards.groupBy("state").agg(F.count(F.lit(1)).alias("cards")).collect()}
     depth = (cards.agg(F.max("used")).first()[0] or 0) + count
     everyone = max(1, sum(sizes.values()))
     national = pairs.groupBy("merchant").agg(F.count(F.lit(1)).alias("all_users"))
-    local = pairs.join(cards.select("customer_id", "state"), "customer_id").groupBy("state", "merchant").agg(F.count(F.lit(1)).alias("users"))
+    local = pairs.join(by_shuffle(cards.select("customer_id", "state")), "customer_id").groupBy("state", "merchant").agg(F.count(F.lit(1)).alias("users"))
     # A merchant unknown in a state ranks by its users everywhere, so only the most used ones can matter there.
     top = national.orderBy(F.desc("all_users"), "merchant").limit(depth)
     absent = top.select(F.explode(F.array(*map(F.lit, sizes or [NO_STATE]))).alias("state"), "merchant", F.lit(0).cast("long").alias("users"))
@@ -59,7 +64,7 @@ def rank_merchants(pairs: DataFrame, cards: DataFrame, count: int) -> DataFrame:
 def recommend(pairs: DataFrame, cards: DataFrame, ranking: DataFrame, count: int = 10) -> DataFrame:
     """Each card's best `count` merchants that it has not used, or all if there are fewer."""
     asked = cards.select("customer_id", "state", F.explode(F.sequence(F.lit(1), (F.col("used") + count).cast("int"))).alias("rank"))
-    new = asked.join(ranking, ["state", "rank"]).join(pairs, ["customer_id", "merchant"], "left_anti")
+    new = asked.join(by_shuffle(ranking), ["state", "rank"]).join(by_shuffle(pairs), ["customer_id", "merchant"], "left_anti")
     order = Window.partitionBy("customer_id").orderBy("rank")
     return (
         new.withColumn("recommendation_rank", F.row_number().over(order))

@@ -142,3 +142,12 @@ def test_split_cards_shuffle_the_rows_once_by_card_and_bucket(spark, sf001):
     others = [x for x in shuffles if x not in by_bucket]
     assert len(by_bucket) == 1, shuffles
     assert len(others) <= 1 and all("transaction_id" in x for x in others), shuffles
+
+
+def test_recommendations_broadcast_no_stored_table(spark, sf001):
+    from ledgerlane.models import offers
+
+    tables = jobs.store(spark)
+    jobs.merchant_recommendations_job(spark, sf001)
+    text = plan(offers.recommend(*[tables.read(n) for n in ("card_merchants", "card_profiles", "merchant_ranking")]))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
