@@ -189,15 +189,20 @@ def _clusters(documents: DataFrame, words: int, percent: int, seed: int) -> Data
                 yield flush(found)
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Tie each row to the one before it if both have the same key; keys come sorted."""
+        """Tie each row to the smallest node with its key; keys come sorted.
+
+        Near copies share most keys, so most of their ties are equal and fall together.
+        """
         last = None
         for rows in batches:
             if last is not None:
                 rows = pd.concat([last, rows])
-            last = rows.iloc[-1:]
             key, node = rows["key"].to_numpy(), rows["node"].to_numpy()
-            same = (key[1:] == key[:-1]) & (node[1:] != node[:-1])
-            yield pd.DataFrame({"band": key[1:][same] & BAND_BITS, "a": node[:-1][same], "b": node[1:][same]}).drop_duplicates()
+            first = np.concatenate([[True], key[1:] != key[:-1]])
+            head = node[np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))]
+            last = pd.DataFrame({"key": key[-1:], "node": head[-1:]})
+            tied = node != head
+            yield pd.DataFrame({"band": key[tied] & BAND_BITS, "a": head[tied], "b": node[tied]}).drop_duplicates()
 
     filed = documents.mapInPandas(file, "key long, node long")
     sorted_keys = filed.repartition("key").sortWithinPartitions("key", "node")

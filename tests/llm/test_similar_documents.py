@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 
@@ -63,3 +64,17 @@ def test_groups_equal_all_pairs(spark, monkeypatch, words, percent, tile_rows):
 def test_empty_table(spark):
     rows = spark.createDataFrame([], "id long, text string")
     assert similar_documents(rows, "id", "text").collect() == []
+
+
+def test_storing_a_table_leaves_no_shuffle_files(spark):
+    from ledgerlane.llm.scratch import stored
+
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {f.getName() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(disk.getAllFiles()) if f.getName().startswith("shuffle_")}
+    before = shuffles()
+    numbers = stored(spark.range(1000).repartition(5, "id"), "numbers")
+    deadline = time.time() + 20
+    while (left := shuffles() - before) and time.time() < deadline:
+        time.sleep(0.2)
+    assert not left
+    assert numbers.count() == 1000
