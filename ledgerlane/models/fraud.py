@@ -99,6 +99,15 @@ def transaction_features(silver: DataFrame, with_history: bool = True) -> DataFr
     return out
 
 
+def feature_rows(silver: DataFrame, with_history: bool = True, others: tuple[str, ...] = ("transaction_id",)) -> DataFrame:
+    """What `fit` and `score_rows` need of the transactions, with the columns `others`.
+
+    Training and scoring read their rows many times: store these first.
+    """
+    features = ROW_FEATURES + (HISTORY_FEATURES if with_history else [])
+    return transaction_features(silver, with_history).select(*others, "is_fraud", "event_time", "category_name", *features)
+
+
 def pipeline(with_history: bool = True) -> Pipeline:
     numeric = ROW_FEATURES + (HISTORY_FEATURES if with_history else [])
     return Pipeline(
@@ -129,7 +138,12 @@ def with_class_weights(train: DataFrame) -> DataFrame:
 
 def train(silver: DataFrame, cutoff: _dt.date | None = CUTOFF, with_history: bool = True) -> PipelineModel:
     """Fit on labelled rows before `cutoff`, or on all of them without one."""
-    history = labelled(transaction_features(silver, with_history))
+    return fit(transaction_features(silver, with_history), cutoff, with_history)
+
+
+def fit(rows: DataFrame, cutoff: _dt.date | None = CUTOFF, with_history: bool = True) -> PipelineModel:
+    """Fit on rows that hold the features already."""
+    history = labelled(rows)
     if cutoff is not None:
         history = history.filter(F.col("event_time") < F.lit(cutoff).cast("timestamp_ntz"))
     return pipeline(with_history).fit(with_class_weights(history))
@@ -141,8 +155,12 @@ def fraud_score(scored: DataFrame) -> Column:
 
 def score_holdout(model: PipelineModel, silver: DataFrame, cutoff: _dt.date = CUTOFF) -> DataFrame:
     """Scores for every labelled row from `cutoff` on."""
-    rows = labelled(transaction_features(silver, True))
-    holdout = rows.filter(F.col("event_time") >= F.lit(cutoff).cast("timestamp_ntz")).withColumn("weight", F.lit(1.0))
+    return score_rows(model, transaction_features(silver), cutoff)
+
+
+def score_rows(model: PipelineModel, rows: DataFrame, cutoff: _dt.date = CUTOFF) -> DataFrame:
+    """The same for rows that hold the features already."""
+    holdout = labelled(rows).filter(F.col("event_time") >= F.lit(cutoff).cast("timestamp_ntz")).withColumn("weight", F.lit(1.0))
     scored = model.transform(holdout)
     return scored.select("transaction_id", "is_fraud", fraud_score(scored).alias("fraud_score"))
 

@@ -4,6 +4,7 @@ import math
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlane import jobs
@@ -51,3 +52,13 @@ def test_segments_are_a_kmeans_fixed_point(spark, sf001):
         by_segment.setdefault(seg, []).append(x)
     for seg, xs in by_segment.items():
         assert np.allclose(np.mean(xs, axis=0), centers[seg], atol=1e-6)
+
+
+@pytest.mark.parametrize(
+    "job, table", [("fraud_model", "fraud_model_rows"), ("fraud_stream_scoring", "scoring_history"), ("customer_segments", "card_share_vectors")]
+)
+def test_training_reads_stored_rows(spark, sf0001, job, table):
+    tables = jobs.store(spark)
+    before = tables.current_path(table)
+    getattr(jobs, f"{job}_job")(spark, sf0001)
+    assert tables.current_path(table) not in (None, before)
