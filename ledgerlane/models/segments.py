@@ -8,6 +8,8 @@ mean of its cards and every card sits at its nearest centre.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,9 +23,16 @@ SEGMENTS = 5
 MAX_DIMENSIONS = 1_000
 
 
-def share_vectors(silver: DataFrame) -> tuple[DataFrame, list[str]]:
-    """One row per card with one share column per category (0 where unused)."""
-    shares = card_category_shares(silver)
+def _as_it_is(name: str, rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def share_vectors(silver: DataFrame, keep: Callable[[str, DataFrame], DataFrame] = _as_it_is) -> tuple[DataFrame, list[str]]:
+    """One row per card with one share column per category (0 where unused).
+
+    `keep` stores rows under a name and returns them as stored, so that later passes don't find them anew.
+    """
+    shares = keep("card_category_shares", card_category_shares(silver))
     categories = [r[0] for r in shares.select("category").distinct().orderBy("category").limit(MAX_DIMENSIONS + 1).collect()]
     if len(categories) > MAX_DIMENSIONS:
         raise ValueError(f"more than {MAX_DIMENSIONS} categories; segment on a coarser grouping")
@@ -33,12 +42,12 @@ def share_vectors(silver: DataFrame) -> tuple[DataFrame, list[str]]:
     wide = shares.withColumn("_dim", position).groupBy("cc_num").pivot("_dim", dims).agg(F.first("share")).fillna(0.0)
     columns = [f"d{i}" for i in dims]
     renamed = wide.select("cc_num", *[F.col(f"`{i}`").alias(f"d{i}") for i in dims])
-    return renamed, columns
+    return keep("card_share_vectors", renamed), columns
 
 
-def segment(silver: DataFrame, k: int = SEGMENTS, seed: int = 11, max_iter: int = 300) -> tuple[DataFrame, KMeansModel, DataFrame]:
+def segment(silver: DataFrame, k: int = SEGMENTS, seed: int = 11, max_iter: int = 300, keep: Callable[[str, DataFrame], DataFrame] = _as_it_is) -> tuple[DataFrame, KMeansModel, DataFrame]:
     """(cards with segment and distance, fitted model, centroids table)."""
-    wide, columns = share_vectors(silver)
+    wide, columns = share_vectors(silver, keep)
     stds = wide.agg(*[F.stddev_pop(c).alias(c) for c in columns]).first().asDict()
     varying = [c for c in columns if (stds[c] or 0.0) > 0.0]
     assembled = VectorAssembler(inputCols=varying, outputCol="raw").transform(wide)
