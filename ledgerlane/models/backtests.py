@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions import is_clean, is_fraud, is_known_label, money_sum
 from ..operators.clean import KEY
-from ..operators.history import CARD, recent_totals
+from ..operators.history import CARD, with_recent_totals
 
 
 def _month() -> Column:
@@ -49,7 +49,7 @@ def recommendation_backtest(spend: DataFrame, count: int = 3) -> DataFrame:
 def fraud_signs(timed: DataFrame) -> DataFrame:
     """Labelled transactions and their signs: size, category, hour, and what the card did in the hour before."""
     labelled = timed.where(is_known_label())
-    hour = recent_totals(labelled, CARD, 3600, {"in_hour": F.lit(1).cast("long")})
+    counted = with_recent_totals(labelled, labelled, CARD, 3600, {"in_hour": F.lit(1).cast("long")})
     amount = F.coalesce(F.col("cents").cast("double"), F.lit(0.0))
     size = F.concat(F.when(amount < 0, "-").otherwise(""), F.round(F.log2(F.abs(amount) + 1)).cast("int").cast("string"))
     signs = {
@@ -59,7 +59,7 @@ def fraud_signs(timed: DataFrame) -> DataFrame:
         "hour": F.hour("time").cast("string"),
         "card in last hour": F.least("in_hour", F.lit(4)).cast("string"),
     }
-    return labelled.join(hour, [CARD, "at"]).select(
+    return counted.select(
         KEY, _month(), is_fraud().cast("long").alias("fraud"), F.array(*[F.concat(F.lit(f"{k}: "), v) for k, v in signs.items()]).alias("signs")
     )
 

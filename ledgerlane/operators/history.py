@@ -1,9 +1,8 @@
 """What was known before, and what followed: cards and merchants over time.
 
 One card or merchant can hold a large share of all rows.  So nothing here sorts a whole
-history in one task: rows of the same second are summed first, running totals are taken
-within days and then carried over from day to day, and "followed by" is a join on blocks
-of time.
+history in one task: running totals are taken within days and then carried over from day
+to day, and "followed by" is a join on blocks of time.
 """
 
 from __future__ import annotations
@@ -28,28 +27,32 @@ def timed_transactions(rows: DataFrame) -> DataFrame:
     ).where("time is not null")
 
 
-def recent_totals(rows: DataFrame, key: str, within: int, totals: dict[str, Column]) -> DataFrame:
-    """Per `key` and second `at` with rows: sums over the key's earlier rows up to `within` seconds back.
+def with_recent_totals(rows: DataFrame, history: DataFrame, key: str, within: int, totals: dict[str, Column]) -> DataFrame:
+    """Add to each row sums over the key's earlier rows up to `within` seconds back, and `last_at`.
 
-    `last_at` is the second of the key's last earlier row, null if there is none.  Every
-    row counts from its own second on and is taken off again `within` seconds later, so a
-    running total gives the sums, however long the span.
+    `last_at` is the second of the key's last earlier row, null if there is none; rows of the
+    same second aren't earlier.  Every row counts from its own second on and is taken off again
+    `within` seconds later, so a running total gives the sums, however long the span.
+    `history` holds the same transactions as `rows`, where they are cheap to read again.
+    Rows are shuffled once, by key and day; the totals carried over from day to day come to them.
     """
-    moments = rows.groupBy(key, "at").agg(*[F.try_sum(v).alias(name) for name, v in totals.items()])
-    come = F.struct("at", F.col("at").alias("own"), *totals)
-    go = F.struct((F.col("at") + within).alias("at"), F.lit(None).cast("long").alias("own"), *[(-F.col(c)).alias(c) for c in totals])
-    changes = moments.select(key, F.inline(F.array(come, go))).groupBy(key, "at").agg(
-        F.max("own").alias("own"), *[F.try_sum(c).alias(c) for c in totals]
-    ).withColumn("day", F.floor(F.col("at") / DAY))
-    in_day = Window.partitionBy(key, "day").orderBy("at").rowsBetween(*EARLIER)
-    by_day = Window.partitionBy(key).orderBy("day").rowsBetween(*EARLIER)
-    days = changes.groupBy(key, "day").agg(F.max("own").alias("own"), *[F.try_sum(c).alias(c) for c in totals])
-    days = days.select(key, "day", F.max("own").over(by_day).alias("_own"), *[F.coalesce(F.try_sum(c).over(by_day), F.lit(0)).alias(f"_{c}") for c in totals])
-    running = changes.select(
-        key, "day", "at", "own", F.max("own").over(in_day).alias("last"), *[F.coalesce(F.try_sum(c).over(in_day), F.lit(0)).alias(c) for c in totals]
+    kept = [c for c in rows.columns if c not in (key, "at")]
+
+    def changes(of: DataFrame, columns: list[str]) -> DataFrame:
+        come = F.struct("at", F.col("at").alias("_own"), *columns, *[v.alias(name) for name, v in totals.items()])
+        nothing = [F.lit(None).cast(of.schema[c].dataType).alias(c) for c in columns]
+        go = F.struct((F.col("at") + within).alias("at"), F.lit(None).cast("long").alias("_own"), *nothing, *[(-v).alias(name) for name, v in totals.items()])
+        return of.select(key, F.inline(F.array(come, go))).withColumn("_day", F.floor(F.col("at") / DAY))
+
+    in_day = Window.partitionBy(key, "_day").orderBy("at").rangeBetween(*EARLIER)
+    by_day = Window.partitionBy(key).orderBy("_day").rowsBetween(*EARLIER)
+    days = changes(history, []).groupBy(key, "_day").agg(F.max("_own").alias("_own"), *[F.try_sum(c).alias(c) for c in totals])
+    days = days.select(key, "_day", F.max("_own").over(by_day).alias("_before"), *[F.coalesce(F.try_sum(c).over(by_day), F.lit(0)).alias(f"_{c}") for c in totals])
+    running = changes(rows, kept).select(
+        key, "_day", "at", "_own", *kept, F.max("_own").over(in_day).alias("_last"), *[F.coalesce(F.try_sum(c).over(in_day), F.lit(0)).alias(c) for c in totals]
     )
-    return running.where("own is not null").join(days, [key, "day"]).select(
-        key, "at", F.coalesce("last", "_own").alias("last_at"), *[(F.col(c) + F.col(f"_{c}")).alias(c) for c in totals]
+    return running.where("_own is not null").join(days, [key, "_day"]).select(
+        *rows.columns, F.coalesce("_last", "_before").alias("last_at"), *[(F.col(c) + F.col(f"_{c}")).alias(c) for c in totals]
     )
 
 
@@ -57,20 +60,20 @@ def fraud_features(timed: DataFrame) -> DataFrame:
     """Per transaction, what was known about its card and merchant just before; rows of the same second aren't earlier.
 
     Features depend on earlier rows alone, so a model trained on them can't see the future.
+    `timed` is read several times, so it should be stored.
     """
     one = F.lit(1).cast("long")
-    cards = recent_totals(timed, CARD, DAY, {"card_transactions_1d": one, "card_spend_1d": F.coalesce("cents", F.lit(0).cast("decimal(38,2)"))})
-    merchants = recent_totals(timed, "merchant", 30 * DAY, {"merchant_transactions_30d": one, "merchant_frauds_30d": is_fraud().cast("long")})
     firsts = timed.groupBy(CARD, "merchant").agg(F.min("at").alias("at")).withColumn("first", F.lit(True))
-    return (
-        timed.join(cards, [CARD, "at"])
-        .join(merchants.drop("last_at"), ["merchant", "at"])
-        .join(firsts, [CARD, "merchant", "at"], "left")
-        .select(
-            KEY, "is_fraud", (F.col("at") - F.col("last_at")).alias("seconds_since_last"),
-            "card_transactions_1d", F.col("card_spend_1d").try_cast(MONEY).alias("card_spend_1d"),
-            F.coalesce("first", F.lit(False)).alias("new_merchant"), "merchant_transactions_30d", "merchant_frauds_30d",
-        )
+    rows = timed.select(KEY, CARD, "merchant", "is_fraud", "at", "cents").join(firsts, [CARD, "merchant", "at"], "left")
+    spend = F.coalesce("cents", F.lit(0).cast("decimal(38,2)"))
+    rows = with_recent_totals(rows, timed, CARD, DAY, {"card_transactions_1d": one, "card_spend_1d": spend}).select(
+        KEY, "merchant", "is_fraud", "at", (F.col("at") - F.col("last_at")).alias("seconds_since_last"),
+        "card_transactions_1d", F.col("card_spend_1d").try_cast(MONEY).alias("card_spend_1d"),
+        F.coalesce("first", F.lit(False)).alias("new_merchant"),
+    )
+    rows = with_recent_totals(rows, timed, "merchant", 30 * DAY, {"merchant_transactions_30d": one, "merchant_frauds_30d": is_fraud().cast("long")})
+    return rows.select(
+        KEY, "is_fraud", "seconds_since_last", "card_transactions_1d", "card_spend_1d", "new_merchant", "merchant_transactions_30d", "merchant_frauds_30d"
     )
 
 

@@ -7,7 +7,7 @@ import uuid
 import pytest
 
 from ledgerlane import jobs
-from ledgerlane.operators import analytics, gold
+from ledgerlane.operators import analytics, gold, history
 from ledgerlane.operators.clean import deduplicate, name_key
 from ledgerlane.operators.silver import build_silver
 from ledgerlane.session import work_path
@@ -54,6 +54,18 @@ def test_bronze_to_silver_shuffles_by_id_then_by_card_only(spark, sf001):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+def test_fraud_features_move_the_rows_once_per_key(spark, sf001):
+    timed = jobs.timed_transactions(spark, sf001)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(history.fraud_features(timed))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # First uses: 3; per key: the rows, and 3 for its daily totals.
+    assert text.count("Exchange hashpartitioning") == 11
+
+
 def test_dedup_limits_groups_before_the_shuffle(spark, sf001):
     text = plan(deduplicate(name_key(_raw(spark, sf001))))
     limits = [m.start() for m in re.finditer("WindowGroupLimit", text)]
