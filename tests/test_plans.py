@@ -4,6 +4,7 @@ import os
 import re
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlane import jobs
@@ -66,6 +67,14 @@ def test_fraud_features_move_the_rows_once_per_key(spark, sf001):
     assert text.count("Exchange hashpartitioning") == 11
 
 
+@pytest.mark.parametrize("layout", [{}, {"partition_by": ["part"]}, {"bucket_by": ("id", 2)}])
+def test_stored_tables_are_compressed_well(spark, layout):
+    rows = spark.range(100).selectExpr("id", "id % 2 as part")
+    stored = jobs.store(spark).write(f"compressed_{uuid.uuid4().hex}", rows, **layout)
+    codecs = {pq.read_metadata(f.removeprefix("file:")).row_group(0).column(0).compression for f in stored.inputFiles()}
+    assert codecs == {"ZSTD"}
+
+
 def test_dedup_limits_groups_before_the_shuffle(spark, sf001):
     text = plan(deduplicate(name_key(_raw(spark, sf001))))
     limits = [m.start() for m in re.finditer("WindowGroupLimit", text)]
