@@ -47,14 +47,20 @@ def thinned(links: DataFrame) -> DataFrame:
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Return `node` and `component`, the smallest node that it reaches, for every linked node; nodes are integers.
 
-    Links that only close circles go first: within each partition, then in fewer, larger ones.
+    Links that only close circles go first, in as few parts as their size allows: a part keeps
+    up to one link for each node it meets, so many small parts would keep a crowd many times over.
+    `links` is read twice, so it should be stored.
 
     Each pass gives a node the smallest label among its neighbours, then the label of
     that label, so paths shorten by halves.  Passes end when no label changes.
     """
-    thin = stored(thinned(links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b"))), "links")
-    tasks = max(1, thin.count() // FOREST_LINKS + 1)
-    thin = stored(thinned(thin.repartition(tasks)), "links").where("a != b")
+    thin, left = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")), links.count()
+    while True:
+        before = left
+        thin = stored(thinned(thin.repartition(before // FOREST_LINKS + 1)), "links")
+        left = thin.count()
+        if before < FOREST_LINKS or left > before // 2:
+            break
     both = thin.select(F.col("a").alias("node"), F.col("b").alias("other"))
     both = stored(both.union(thin.select("b", "a")).distinct(), "links")
     labels = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")), "labels")

@@ -6,7 +6,8 @@ import time
 
 import pytest
 
-from ledgerlane.llm import shingle_join
+from ledgerlane.llm import components, shingle_join
+from ledgerlane.llm.scratch import stored
 from ledgerlane.llm.shingle_join import similar_documents
 
 
@@ -61,14 +62,29 @@ def test_groups_equal_all_pairs(spark, monkeypatch, words, percent, tile_rows):
     assert found == brute_force(texts, words, percent)
 
 
+def test_a_crowd_spread_over_many_partitions_keeps_one_link_a_node(spark, monkeypatch):
+    kept = []
+
+    def counted(table, name):
+        table = stored(table, name)
+        if name == "links":
+            kept.append(table.count())
+        return table
+
+    monkeypatch.setattr(components, "stored", counted)
+    crowd = spark.range(400).selectExpr("id + 10 as b", "explode(sequence(0L, 9L)) as a").repartition(40)
+    labels = components.components(crowd, "a", "b").collect()
+    assert {r.node for r in labels} == set(range(410)) and {r.component for r in labels} == {0}
+    # The last table holds every link in both directions.
+    assert kept == [409, 818]
+
+
 def test_empty_table(spark):
     rows = spark.createDataFrame([], "id long, text string")
     assert similar_documents(rows, "id", "text").collect() == []
 
 
 def test_storing_a_table_leaves_no_shuffle_files(spark):
-    from ledgerlane.llm.scratch import stored
-
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     shuffles = lambda: {f.getName() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(disk.getAllFiles()) if f.getName().startswith("shuffle_")}
     before = shuffles()
