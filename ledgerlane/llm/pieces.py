@@ -6,6 +6,9 @@ apart at the same place.  So it is found without merging the text: an Aho-Corasi
 gives the longest piece at every place, a piece that doesn't suit the one before gives way to
 its next shorter beginning, and places from which no way leads on are marked in a field, so
 that none is tried twice.  The time grows with the text's length, however long its words are.
+
+Short words, nearly all of a text, are merged after all, but thousands at a time: each step joins
+the best pair of every word at once.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import codecs
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -29,7 +33,8 @@ from sentencepiece import sentencepiece_model_pb2
 from ledgerlane.llm.kept import Kept
 
 SPACE = "▁"
-BATCH_TOKENS = 1_000_000
+BATCH_TEXT = 1_000_000
+BATCH_PARTS = 200_000
 LONG = 64
 # No piece holds a line's end or a space after something else, nor a Latin letter beside a sign or
 # digit, so these parts of a text are encoded by themselves.
@@ -76,6 +81,70 @@ def _one_each(error: UnicodeDecodeError) -> tuple[str, int]:
 codecs.register_error("single-bytes", _one_each)
 
 
+class Merger:
+    """Merges the characters of many short words side by side."""
+
+    WORDS = 4096
+    NONE = np.iinfo(np.int64).max
+
+    def __init__(self, ids: dict[str, int], scores: dict[str, float]):
+        self.symbols = np.full(0x110000, -1, np.int32)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.symbols[ord(piece)] = i
+        places = {score: at for at, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        pairs = sorted(
+            (ids[piece[:n]] << 32 | ids[piece[n:]], places[scores[piece]] * LONG, i)
+            for piece, i in ids.items()
+            for n in range(1, len(piece))
+            if piece[:n] in ids and piece[n:] in ids
+        )
+        # The last entry, which no pair equals, is where a search for a pair beyond all others ends.
+        self.pairs, self.ranks, self.joined = np.array([*pairs, (self.NONE, self.NONE, -1)], np.int64).T.copy()
+
+    def _joint(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and id of the piece that each two neighbours make; no piece ranks last."""
+        wanted = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs, wanted)
+        return np.where(self.pairs[at] == wanted, self.ranks[at], self.NONE), self.joined[at]
+
+    def merge(self, words: set[str]) -> Iterator[tuple[str, bytes | None]]:
+        """Every word with its ids; None if a character is no piece."""
+        by_size = sorted(words, key=len)
+        for start in range(0, len(by_size), self.WORDS):
+            some = by_size[start : start + self.WORDS]
+            yield from zip(some, self._merge(some), strict=True)
+
+    def _merge(self, words: list[str]) -> Iterator[bytes | None]:
+        size, count = len(words[-1]), len(words)
+        text = "".join([word.ljust(size) for word in words]).encode("utf-32-le", "surrogatepass")
+        inside = np.arange(size)[:, None] < np.fromiter(map(len, words), np.int64, count)
+        # A row for each character's place and one for the end, a column for each word; -1 is no piece.
+        symbols = np.full((size + 1, count), -1, np.int32)
+        symbols[:size] = np.where(inside, self.symbols[np.frombuffer(text, np.uint32).reshape(count, size).T], -1)
+        known = ((symbols[:size] >= 0) == inside).all(axis=0)
+        places = np.arange(size + 1)[:, None]
+        after = np.repeat(np.minimum(places + 1, size), count, axis=1)
+        before = np.repeat(np.where(places > 0, places - 1, size), count, axis=1)
+        ranks, joined = np.full(symbols.shape, self.NONE), np.full(symbols.shape, -1)
+        ranks[:-1], joined[:-1] = self._joint(symbols[:-1], symbols[1:])
+        # A rank leaves room for the place, so that the first of equal pairs comes first.
+        ranks[:-1] += np.where(ranks[:-1] < self.NONE, places[:-1], 0)
+        while (word := np.flatnonzero((best := ranks.min(axis=0)) < self.NONE)).size:
+            at = best[word] % LONG
+            gone, piece = after[at, word], joined[at, word]
+            following, previous = after[gone, word], before[at, word]
+            symbols[at, word], symbols[gone, word], ranks[gone, word] = piece, -1, self.NONE
+            after[at, word], before[following, word] = following, at
+            for place, left, right in ((at, piece, symbols[following, word]), (previous, symbols[previous, word], piece)):
+                rank, joined[place, word] = self._joint(left, right)
+                ranks[place, word] = np.where(rank < self.NONE, rank + place, self.NONE)
+        rows = symbols.T
+        ids, ends = rows[rows >= 0].tobytes(), np.cumsum((rows >= 0).sum(axis=1)) * 4
+        for whole, (start, end) in zip(known.tolist(), pairwise([0, *ends.tolist()]), strict=True):
+            yield ids[start:end] if whole else None
+
+
 class PieceCodec:
     """Encodes texts and decodes ids."""
 
@@ -91,7 +160,8 @@ class PieceCodec:
         self.automaton.make_automaton()
         self.fitting = Kept(self._fitting, 150_000)
         self.shorter = Kept(self._shorter, 50_000)
-        self.parts = Kept(self._part, 100_000)
+        self.merger = Merger(self.ids, self.scores)
+        self.parts: dict[str, bytes] = {}
         # An ASCII byte is a character wherever it stands; other bytes need their neighbours.
         ascii_byte = [kind == BYTE and int(p[3:5], 16) < 128 for p, kind in zip(model.pieces, model.kinds, strict=True)]
         self.plain = np.array([kind == NORMAL for kind in model.kinds]) | ascii_byte
@@ -157,18 +227,35 @@ class PieceCodec:
             ids = [[known[p]] if p in known else [self.bytes[b] for b in p.encode("utf-8", "replace")] for p in pieces]
             return array("i", [i for found in ids for i in found]).tobytes()
 
+    def _known(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of all these words.  Short ones are kept; when they are too many, only those needed now stay."""
+        if len(self.parts) > BATCH_PARTS:
+            self.parts = {word: self.parts[word] for word in words & self.parts.keys()}
+        fresh = words - self.parts.keys()
+        long = {word: self._part(word) for word in fresh if len(word) >= LONG}
+        self.parts.update((word, self._part(word) if ids is None else ids) for word, ids in self.merger.merge(fresh - long.keys()))
+        return self.parts | long if long else self.parts
+
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text; a null or empty text has none."""
-        if not text:
-            return np.empty(0, np.int32)
-        parts, part = self.parts, self._part
-        spaced = (SPACE if self.model.prefix else "") + text.replace(" ", SPACE)
-        return np.frombuffer(b"".join([parts[x] if len(x) < LONG else part(x) for x in self.split(spaced)]), np.int32)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text, much faster than one text at a time."""
+        start = SPACE if self.model.prefix else ""
+        split = [self.split(start + text.replace(" ", SPACE)) if text else [] for text in texts]
+        parts, found = list(chain.from_iterable(split)), []
+        for at in range(0, len(parts), BATCH_PARTS):
+            some = parts[at : at + BATCH_PARTS]
+            found += map(self._known(set(some)).__getitem__, some)
+        ends = np.cumsum([0, *map(len, split)]).tolist()
+        return [np.frombuffer(b"".join(found[a:b]), np.int32) for a, b in pairwise(ends)]
 
     def forget(self) -> None:
         """Give back the memory of what was kept."""
-        for kept in (self.parts, self.fitting, self.shorter):
-            kept.forget()
+        self.parts = {}
+        self.fitting.forget()
+        self.shorter.forget()
         pa.default_memory_pool().release_unused()
 
     def decode(self, ids: np.ndarray) -> str:
@@ -225,14 +312,14 @@ class PieceTokenizer:
             codec = _codec(shared, name)
             try:
                 for batch in batches:
-                    start, found, size = 0, [], 0
-                    for at, value in enumerate(batch.pop("_text"), 1):
-                        found.append(codec.encode(value))
-                        size += len(found[-1])
-                        if size > BATCH_TOKENS or at == len(batch):
+                    texts, start, size = batch.pop("_text").tolist(), 0, 0
+                    for at, value in enumerate(texts, 1):
+                        size += len(value or "")
+                        if size > BATCH_TEXT or at == len(texts):
+                            found = codec.encode_all(texts[start:at])
                             part = batch.iloc[start:at].assign(**{ids: found})
                             yield part.assign(**{decoded: [codec.decode(x) for x in found]}) if decoded else part
-                            start, found, size = at, [], 0
+                            start, size = at, 0
             finally:
                 # The worker lives on and serves other operators.
                 codec.forget()

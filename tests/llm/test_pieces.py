@@ -57,6 +57,20 @@ def test_random_texts_equal_the_library(codec, library):
         same(codec, library, "".join(draw.choice("aehinorst '.,-AB1é\n ") for _ in range(draw.randint(1, 60))))
 
 
+def test_texts_encoded_together_equal_the_library(codec, library, monkeypatch):
+    monkeypatch.setattr(pieces, "BATCH_PARTS", 500)
+    draw = random.Random(7)
+    word = [library.id_to_piece(i).replace("▁", " ") for i in range(259, 32000)]
+    texts = [*ODD, *("".join(draw.choice(word) for _ in range(draw.randint(1, 400))) for _ in range(300))]
+    assert [ids.tolist() for ids in codec.encode_all(texts)] == [library.encode(text or "") for text in texts]
+
+
+def test_new_short_words_are_merged_side_by_side(codec, monkeypatch):
+    monkeypatch.setattr(codec, "cut", lambda text: pytest.fail(f"{text} was cut by itself"))
+    syllables = ["ber", "zu", "keit", "tion", "ou", "ß", "é"]
+    codec.encode(" ".join(a + b + c + d for a in syllables for b in syllables for c in syllables for d in syllables))
+
+
 def test_any_ids_decode_as_in_the_library(codec, library):
     draw = random.Random(6)
     for _ in range(2000):
