@@ -8,8 +8,10 @@ from .parse import (
     RATE,
     UNKNOWN,
     amount_cents,
+    amount_cents_to_sum,
     amount_double,
     cents,
+    cents_to_sum,
     coordinate,
     is_clean,
     is_fraud,
@@ -25,8 +27,10 @@ __all__ = [
     "RATE",
     "UNKNOWN",
     "amount_cents",
+    "amount_cents_to_sum",
     "amount_double",
     "cents",
+    "cents_to_sum",
     "coordinate",
     "double_total",
     "half_up_div",

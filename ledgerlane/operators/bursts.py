@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import MONEY, amount_cents, is_fraud, money_sum, wallclock
+from ..functions import MONEY, amount_cents_to_sum, is_fraud, money_sum, wallclock
 
 DAY = 86_400
 
@@ -33,7 +33,7 @@ def card_bursts(rows: DataFrame, card: str = "cc_num", within: int = 3600, least
     if not 0 <= within <= DAY or least < 2:
         raise ValueError("a burst needs two transactions or more within a day")
     timed = rows.select(
-        card, wallclock("trans_date_trans_time").alias("time"), amount_cents("amt").alias("cents"), is_fraud().cast("long").alias("fraud")
+        card, wallclock("trans_date_trans_time").alias("time"), amount_cents_to_sum("amt").alias("cents"), is_fraud().cast("long").alias("fraud")
     ).where("time is not null")
     moments = (
         timed.groupBy(card, "time")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import MONEY, UNKNOWN, amount_cents, is_clean, is_fraud, money_sum, wallclock
+from ..functions import MONEY, UNKNOWN, amount_cents_to_sum, is_clean, is_fraud, money_sum, wallclock
 from .bursts import DAY, wall_seconds
 from .clean import KEY
 
@@ -23,7 +23,7 @@ def timed_transactions(rows: DataFrame) -> DataFrame:
     time = wallclock("trans_date_trans_time")
     return rows.select(
         KEY, CARD, *[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) for c in ("merchant", "category")], "is_fraud",
-        time.alias("time"), wall_seconds(time).alias("at"), amount_cents("amt").alias("cents"),
+        time.alias("time"), wall_seconds(time).alias("at"), amount_cents_to_sum("amt").alias("cents"),
     ).where("time is not null")
 
 

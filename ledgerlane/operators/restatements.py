@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import MONEY, amount_cents, is_fraud, money_sum, wallclock
+from ..functions import MONEY, amount_cents_to_sum, is_fraud, money_sum, wallclock
 from .clean import KEY
 
 FIELDS = ("trans_date_trans_time", "amt", "is_fraud")
@@ -31,7 +31,7 @@ def restated_transactions(states: DataFrame, key: str = KEY) -> DataFrame:
     Amounts are compared as cents, so '12.0' for '12.00' is no change; a value that appears
     or disappears is one.
     """
-    amount = ~amount_cents("before.amt").eqNullSafe(amount_cents("after.amt"))
+    amount = ~amount_cents_to_sum("before.amt").eqNullSafe(amount_cents_to_sum("after.amt"))
     label = ~F.col("before.is_fraud").eqNullSafe(F.col("after.is_fraud"))
     return states.where(F.col("before").isNotNull() & (amount | label)).select(
         key,
@@ -49,7 +49,7 @@ def restatement_report(states: DataFrame) -> DataFrame:
         return F.struct(
             F.trunc(F.to_date(wallclock(f"{name}.trans_date_trans_time")), "month").alias("month"),
             F.lit(name).alias("side"),
-            amount_cents(f"{name}.amt").alias("cents"),
+            amount_cents_to_sum(f"{name}.amt").alias("cents"),
             is_fraud(f"{name}.is_fraud").alias("fraud"),
             ((F.lit(name) == "after") & F.col("before").isNull()).alias("added"),
         )
